@@ -1,0 +1,68 @@
+"""Comparing a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+TABLES = ("user_behavior", "behavior_csv", "text_lines")
+_EPOCH_DATE = dt.date(1970, 1, 1)
+
+
+def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=dt.timezone.utc)
+        delta = v - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    if isinstance(v, dt.date):
+        return (v - _EPOCH_DATE).days
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    return v
+
+
+def spark_rows(df: DataFrame) -> list[tuple]:
+    """Collects ``df`` with timestamps as epoch microseconds and dates as epoch days."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.TimestampType):
+            c = F.unix_micros(c)
+        elif isinstance(f.dataType, T.DateType):
+            c = F.unix_date(c)
+        cols.append(c.alias(f.name))
+    return [tuple(_norm(v) for v in row) for row in df.select(*cols).collect()]
+
+
+def _key(row):
+    return tuple((v is None, "" if v is None else v) for v in row)
+
+
+def same_multiset(a: list[tuple], b: list[tuple]) -> bool:
+    return sorted(a, key=_key) == sorted(b, key=_key)
+
+
+def first_difference(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
+    from collections import Counter
+
+    ca, cb = Counter(a), Counter(b)
+    only_a = list((ca - cb).elements())[:limit]
+    only_b = list((cb - ca).elements())[:limit]
+    return f"spark only {only_a}; sql only {only_b}; sizes {len(a)} vs {len(b)}"
