@@ -23,7 +23,7 @@ def render_time(end_ms="window_end_ms") -> Column:
     The value is built as a zone-free TIMESTAMP_NTZ, so formatting does not shift it.
     """
     ntz = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    return F.date_format(F.timestampadd("MILLISECOND", _col(end_ms), ntz), "yyyy-MM-dd HH:mm:ss.S")
+    return F.date_format(F.timestamp_add("MILLISECOND", _col(end_ms), ntz), "yyyy-MM-dd HH:mm:ss.S")
 
 
 def render_leaderboard(

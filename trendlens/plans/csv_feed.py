@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trendlens.plans.hot_items import hot_items, leaderboard_reports
 from trendlens.session import new_run_dir
 from trendlens.sources.behavior_csv import classify_csv_lines, load_csv_lines, quarantine_csv_lines
-from trendlens.sources.sinks import materialize, write_results
+from trendlens.sources.sinks import materialize, write_text_blocks
 from trendlens.sources.tables import read_table
 
 
@@ -76,8 +76,7 @@ def hot_items_from_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "hot_items_from_csv")
     loaded, _ = load_and_quarantine(spark, _csv_lines(spark, tables_dir), out)
     ranked = materialize(spark, hot_items(loaded), "hot_items_from_csv_ranked")
-    reports = leaderboard_reports(ranked).orderBy("window_end_ms").select("report")
-    write_results(reports, f"{out}/report", fmt="text")
+    write_text_blocks(leaderboard_reports(ranked).orderBy("window_end_ms"), "report", f"{out}/report")
     return ranked
 
 

@@ -29,7 +29,7 @@ from trendlens.operators.windows import (
     sliding_window_counts,
     sliding_window_distinct,
 )
-from trendlens.sources.sinks import materialize, write_results
+from trendlens.sources.sinks import materialize, write_text_blocks
 from trendlens.sources.tables import read_table
 from trendlens.session import new_run_dir
 
@@ -285,7 +285,7 @@ def hot_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hot_items_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes each window's leaderboard block as text and returns ``window_end_ms, report``."""
     reports = materialize(spark, leaderboard_reports(hot_items(_behavior(spark, tables_dir))), "hot_items_report")
-    write_results(reports.orderBy("window_end_ms").select("report"), new_run_dir(spark, "hot_items_report_text"), fmt="text")
+    write_text_blocks(reports.orderBy("window_end_ms"), "report", new_run_dir(spark, "hot_items_report_text"))
     return reports
 
 

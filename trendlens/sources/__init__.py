@@ -7,7 +7,7 @@ from trendlens.sources.behavior_csv import (
     quarantine_csv_lines,
     read_csv_files_as_lines,
 )
-from trendlens.sources.sinks import materialize, write_results
+from trendlens.sources.sinks import materialize, write_results, write_text_blocks
 
 __all__ = [
     "classify_csv_lines",
@@ -18,4 +18,5 @@ __all__ = [
     "read_table",
     "table_path",
     "write_results",
+    "write_text_blocks",
 ]
