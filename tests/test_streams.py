@@ -54,12 +54,12 @@ def test_non_view_row_advances_the_watermark(spark, tmp_path):
     landing = str(tmp_path / "landing")
     run = str(tmp_path / "run")
     land(landing, 0, T + 400, ROWS)
-    land(landing, 1, T + 100000, [(0, 0, 0, "buy", T + 99000)])
     first = jobs.hot_items_stream(spark, landing, run, flush=False)
-    # The second file's watermark is the first file's largest ts (T + 300): only the
-    # window ending at T + 300 has closed; the buy row then closes every other window.
+    # After the first file the watermark is its largest ts (T + 299): only the window
+    # ending at T + 300 has closed.
     assert {r.window_end_ms for r in first.collect()} == {(T + 300) * 1000}
-    land(landing, 2, T + 100300, [(0, 0, 0, "cart", T + 100200)])
+    # A later purchase, not a view, advances the watermark and closes every window.
+    land(landing, 1, T + 100000, [(0, 0, 0, "buy", T + 99000)])
     second = jobs.hot_items_stream(spark, landing, run, flush=False)
     assert len(second.collect()) == 37
 
