@@ -55,7 +55,7 @@ def test_non_view_row_advances_the_watermark(spark, tmp_path):
     run = str(tmp_path / "run")
     land(landing, 0, T + 400, ROWS)
     first = jobs.hot_items_stream(spark, landing, run, flush=False)
-    # After the first file the watermark is its largest ts (T + 299): only the window
+    # After the first file the watermark is its largest ts (T + 300): only the window
     # ending at T + 300 has closed.
     assert {r.window_end_ms for r in first.collect()} == {(T + 300) * 1000}
     # A later purchase, not a view, advances the watermark and closes every window.
@@ -120,3 +120,17 @@ def test_upsert_table_equals_batch_counts(spark, tmp_path):
     batch = H.item_view_counts(spark.createDataFrame([r + (dt.datetime.fromtimestamp(T, UTC),) for r in ROWS + [ROWS[0]]], USER_BEHAVIOR))
     cols = ["item_id", "window_end_ms", "view_count"]
     assert rows_of(table, cols) == rows_of(batch, cols)
+
+
+def test_keyed_timer_stream_equals_window_stream(spark, tmp_path):
+    from trendlens.streaming.timers import hot_items_keyed_timer_stream
+
+    landing = str(tmp_path / "landing")
+    land(landing, 0, T + 400, ROWS[:5])
+    land(landing, 1, T + 700, ROWS[5:])
+    land(landing, 2, T + 2100, [(9, 9, 1, "pv", T), (3, 3, 1, "pv", T + 2000)])
+    land(landing, 3, T + 9000, [(0, 0, 0, "fav", T + 5000)])
+    want = jobs.hot_items_stream(spark, landing, str(tmp_path / "run_windows"))
+    got = hot_items_keyed_timer_stream(spark, landing, str(tmp_path / "run_timers"), buckets=2)
+    cols = ["window_end_ms", "rank", "item_id", "view_count"]
+    assert rows_of(got, cols) == rows_of(want, cols)

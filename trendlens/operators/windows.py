@@ -68,13 +68,35 @@ def sliding_window_counts(
         )
     if size % slide != 0:
         raise ValueError("pane pre-counting needs size to be a multiple of slide")
-    pane_counts = (
+    return spread_pane_counts(pane_counts(df, keys, slide, ts), keys, size, slide, count_col)
+
+
+def pane_counts(df: DataFrame, keys: Sequence[str], slide: int, ts: str = "ts") -> DataFrame:
+    """Rows per key and slide-sized pane: ``keys..., _pane, _n`` (pane start in seconds)."""
+    return (
         df.select(*keys, epoch_floor(F.col(ts), slide).alias("_pane"))
         .groupBy(*keys, "_pane")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+
+
+def spread_pane_counts(
+    panes: DataFrame, keys: Sequence[str], size: int, slide: int, count_col: str = "view_count"
+) -> DataFrame:
+    """Sums pane counts over the windows holding each pane.
+
+    The pane counts are hash-partitioned on the keys first. A key has at most one row
+    per pane, so this shuffle is small and free of skew, and it already satisfies the
+    (key, window) aggregation: the spread rows are generated and summed inside each
+    task, with no shuffle of the (key-panes x windows) rows.
+    """
+    keys = _keys(keys)
+    # An explicit partition count: the pane table is small, and adaptive execution
+    # would otherwise coalesce it into a few tasks before the large spread.
+    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        pane_counts.select(*keys, "_n", F.explode(pane_window_ends("_pane", size, slide)).alias("window_end_ms"))
+        panes.repartition(parts, *keys)
+        .select(*keys, "_n", F.explode(pane_window_ends("_pane", size, slide)).alias("window_end_ms"))
         .groupBy(*keys, "window_end_ms")
         .agg(F.sum("_n").alias(count_col))
     )

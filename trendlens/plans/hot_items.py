@@ -25,9 +25,10 @@ from trendlens.operators.behavior import (
 )
 from trendlens.operators.ranking import by_count_then_key, rank_all, top_n
 from trendlens.operators.windows import (
-    pane_window_ends,
+    pane_counts,
     sliding_window_counts,
     sliding_window_distinct,
+    spread_pane_counts,
 )
 from trendlens.sources.sinks import materialize, write_text_blocks
 from trendlens.sources.tables import read_table
@@ -185,18 +186,10 @@ def hot_items_multi_horizon(
     generates (item-panes x 288) rows instead of (views x 288).
     """
     views = page_views(behavior)
-    panes = (
-        views.select("item_id", epoch_floor(F.col("ts"), slide).alias("_pane"))
-        .groupBy("item_id", "_pane")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    panes = pane_counts(views, ["item_id"], slide)
     out = None
     for name, size in horizons:
-        counts = (
-            panes.select("item_id", "_n", F.explode(pane_window_ends("_pane", size, slide)).alias("window_end_ms"))
-            .groupBy("item_id", "window_end_ms")
-            .agg(F.sum("_n").alias("view_count"))
-        )
+        counts = spread_pane_counts(panes, ["item_id"], size, slide)
         ranked = rank_window_counts(counts, n).select(F.lit(name).alias("horizon"), "*")
         out = ranked if out is None else out.unionByName(ranked)
     return out

@@ -1,8 +1,8 @@
 """Hot items with per-window buffered state and event-time timers.
 
-Each window's item counts are buffered in keyed state and ranked when an event-time
-timer set at the window's end fires, that is once the watermark has passed the end;
-the buffer is then cleared. The state key is (window end, item bucket): a window's items
+Each window's item counts are buffered in keyed list state and ranked when an
+event-time timer set at the window's end fires, that is once the watermark has passed
+the end; the buffer is then cleared. The state key is (window end, item bucket): a window's items
 are spread over ``buckets`` keys so no single task holds a whole window, each key emits
 its own top N when its timer fires, and the micro-batch that fires a window's timers
 (all of its buckets fire together) merges those candidates into the window's top N.
@@ -32,14 +32,18 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 class WindowTopN(StatefulProcessor):
-    """Buffers item counts of one (window end, bucket) key; emits its top N on the timer."""
+    """Buffers item counts of one (window end, bucket) key; emits its top N on the timer.
+
+    Each micro-batch appends its (item, count) pairs for the key to a list state in one
+    call; the timer sums the buffered pairs per item, ranks them and clears the list.
+    """
 
     def __init__(self, n: int = 3):
         self.n = n
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.counts = handle.getMapState("counts", "item_id long", "view_count long")
+        self.buffer = handle.getListState("counts", "item_id long, view_count long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         window_end = int(key[0])
@@ -49,21 +53,18 @@ class WindowTopN(StatefulProcessor):
             return iter([])
         batch = pd.concat(list(rows), ignore_index=True)
         totals = batch.groupby("item_id")["n"].sum()
-        if not self.counts.exists():
+        if not self.buffer.exists():
             self.handle.registerTimer(window_end)
-        for item, n in totals.items():
-            k = (int(item),)
-            old = self.counts.getValue(k) if self.counts.containsKey(k) else None
-            self.counts.updateValue(k, (int(n) + (int(old[0]) if old else 0),))
+        self.buffer.appendList([(int(i), int(c)) for i, c in totals.items()])
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         window_end = int(key[0])
-        pairs = [(int(k[0]), int(v[0])) for k, v in self.counts.iterator()]
-        self.counts.clear()
+        pairs = [(int(r[0]), int(r[1])) for r in self.buffer.get()]
+        self.buffer.clear()
         if not pairs:
             return iter([])
-        frame = pd.DataFrame(pairs, columns=["item_id", "view_count"])
+        frame = pd.DataFrame(pairs, columns=["item_id", "view_count"]).groupby("item_id", as_index=False)["view_count"].sum()
         top = frame.sort_values(["view_count", "item_id"], ascending=[False, True]).head(self.n)
         top.insert(0, "window_end_ms", window_end)
         return iter([top.astype("int64")])
@@ -121,10 +122,14 @@ def hot_items_keyed_timer_stream(
         state = (
             spark.read.format("statestore").option("stateVarName", "counts").load(checkpoint)
         )
-        open_counts = state.select(
-            F.col("key.window_end_ms").alias("window_end_ms"),
-            F.col("user_map_key.item_id").alias("item_id"),
-            F.col("user_map_value.view_count").alias("view_count"),
+        # The state source returns one row per buffered list element.
+        open_counts = (
+            state.select(
+                F.col("key.window_end_ms").alias("window_end_ms"),
+                F.col("list_element").alias("e"),
+            )
+            .groupBy("window_end_ms", F.col("e.item_id").alias("item_id"))
+            .agg(F.sum("e.view_count").alias("view_count"))
         )
         write_batch(finalize(open_counts), sink, "flush")
     return read_sink(spark, sink, ["window_end_ms", "rank", "item_id", "view_count"])
