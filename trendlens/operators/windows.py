@@ -9,16 +9,17 @@ Two plans are offered:
 - ``assign_sliding_windows`` generates one row per (row, window) and lets a single hash
   aggregation with map-side partial aggregation do the counting: one shuffle.
 - ``sliding_window_counts`` with ``panes=True`` first counts per slide-sized pane, then
-  spreads each pane count over the windows holding it. This shrinks the generated rows
-  from (rows x windows) to (distinct key-panes x windows) and pays for it with a second
-  shuffle; it wins when a window spans many slides (a day sliding by 5 minutes).
+  turns each key's pane counts into stretches of windows with a constant count
+  (``segment_window_counts``) and expands those: one generated row per (key, window)
+  instead of (rows x windows), for a second, small shuffle of the pane counts. It wins
+  when a window spans many slides (a day sliding by 5 minutes).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.event_time import epoch_floor, sliding_window_ends
@@ -68,7 +69,7 @@ def sliding_window_counts(
         )
     if size % slide != 0:
         raise ValueError("pane pre-counting needs size to be a multiple of slide")
-    return spread_pane_counts(pane_counts(df, keys, slide, ts), keys, size, slide, count_col)
+    return segment_window_counts(pane_counts(df, keys, slide, ts), keys, size, slide, count_col)
 
 
 def pane_counts(df: DataFrame, keys: Sequence[str], slide: int, ts: str = "ts") -> DataFrame:
@@ -102,6 +103,47 @@ def spread_pane_counts(
     )
 
 
+def segment_window_counts(
+    panes: DataFrame, keys: Sequence[str], size: int, slide: int, count_col: str = "view_count"
+) -> DataFrame:
+    """Per key and window, the count, generated from constant-count segments.
+
+    As a window slides, a key's count changes only where a pane enters (the window
+    ending one slide after the pane starts) or leaves (``size`` later). Each pane adds
+    those two change points; a running sum over a key's change points gives the count
+    of every stretch of windows between two of them, and each stretch is expanded to
+    its windows. Every (key, window) row is generated once, with no aggregation over
+    the (key-panes x windows) rows a pane spread would create.
+
+    The pane counts are hash-partitioned on the keys (at most one row per key and pane,
+    so small and free of skew); the change-point sum and the running sum then need no
+    further shuffle.
+    """
+    keys = _keys(keys)
+    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    changes = F.array(
+        F.struct((F.col("_pane") + F.lit(slide)).alias("e"), F.col("_n").alias("d")),
+        F.struct((F.col("_pane") + F.lit(size + slide)).alias("e"), (-F.col("_n")).alias("d")),
+    )
+    points = (
+        panes.repartition(parts, *keys)
+        .select(*keys, F.explode(changes).alias("_c"))
+        .groupBy(*keys, F.col("_c.e").alias("_e"))
+        .agg(F.sum("_c.d").alias("_d"))
+    )
+    along = Window.partitionBy(*keys).orderBy("_e")
+    stretches = points.select(
+        *keys,
+        "_e",
+        F.sum("_d").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_count"),
+        F.lead("_e").over(along).alias("_next"),
+    ).where(F.col("_count") > 0)
+    ends = F.sequence(
+        F.col("_e") * F.lit(1000), (F.col("_next") - F.lit(slide)) * F.lit(1000), F.lit(slide * 1000).cast("long")
+    )
+    return stretches.select(*keys, F.explode(ends).alias("window_end_ms"), F.col("_count").alias(count_col))
+
+
 def pane_window_ends(pane: str, size: int, slide: int) -> Column:
     """Ends in epoch milliseconds of the windows holding the pane starting at ``pane`` s."""
     p = F.col(pane)

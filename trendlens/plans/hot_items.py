@@ -26,9 +26,9 @@ from trendlens.operators.behavior import (
 from trendlens.operators.ranking import by_count_then_key, rank_all, top_n
 from trendlens.operators.windows import (
     pane_counts,
+    segment_window_counts,
     sliding_window_counts,
     sliding_window_distinct,
-    spread_pane_counts,
 )
 from trendlens.sources.sinks import materialize, write_text_blocks
 from trendlens.sources.tables import read_table
@@ -181,15 +181,15 @@ def hot_items_multi_horizon(
 ) -> DataFrame:
     """Top ``n`` items at several window lengths, all refreshed every ``slide`` seconds.
 
-    All horizons are built from one table of per-item, per-slide view counts: each pane
-    count is spread over the windows of a horizon that hold it, so a day-long horizon
-    generates (item-panes x 288) rows instead of (views x 288).
+    All horizons are built from one table of per-item, per-slide view counts, turned
+    into constant-count stretches of windows per item (``segment_window_counts``), so a
+    day-long horizon generates one row per (item, window) instead of (views x 288).
     """
     views = page_views(behavior)
     panes = pane_counts(views, ["item_id"], slide)
     out = None
     for name, size in horizons:
-        counts = spread_pane_counts(panes, ["item_id"], size, slide)
+        counts = segment_window_counts(panes, ["item_id"], size, slide)
         ranked = rank_window_counts(counts, n).select(F.lit(name).alias("horizon"), "*")
         out = ranked if out is None else out.unionByName(ranked)
     return out

@@ -1,8 +1,9 @@
 """Learned views of the behaviour feed, built with Spark MLlib.
 
 - ``hot_items_forecast``: predicts an item's views in the hour window that ends one hour
-  later, from its views now, five minutes ago and an hour ago; trained on the earlier
-  windows and reported on the later ones with the naive forecast beside it.
+  later, from its views now, five minutes ago and an hour ago; trained on the earliest
+  windows (``train_share`` of the item-window rows) and reported on the later ones, with
+  the naive forecast (views now) beside it.
 - ``buy_propensity``: scores viewed (user, item, day) pairs by the chance of a purchase
   of that item by that user later the same day; the labels come from the behaviour rows,
   and pairs are split by user into training and held-out sets.
@@ -61,10 +62,12 @@ def hot_items_forecast(behavior: DataFrame, train_share: float = 0.6) -> DataFra
     spark = behavior.sparkSession
     # Training iterates over the features many times: write them once and read them back.
     frame = materialize(spark, forecast_frame(item_view_counts(behavior)), "forecast_features")
-    last_end = frame.agg(F.max("window_end_ms")).first()[0]
-    first_end = frame.agg(F.min("window_end_ms")).first()[0]
+    bounds = frame.agg(
+        F.max("window_end_ms").alias("last"), F.percentile_approx("window_end_ms", train_share, 10_000).alias("split")
+    ).first()
+    last_end, split = bounds["last"], bounds["split"]
+    # Windows whose next hour lies past the data have no true label.
     usable = frame.where(F.col("window_end_ms") + F.lit(HOUR_MS) <= F.lit(last_end))
-    split = first_end + int((last_end - HOUR_MS - first_end) * train_share)
     logs = [F.log1p(c).alias(f"log_{c}") for c in ("view_count", "views_5m_ago", "views_1h_ago")]
     data = usable.select("*", *logs, F.log1p("next_hour_views").alias("label"))
     assembler = VectorAssembler(inputCols=["log_view_count", "log_views_5m_ago", "log_views_1h_ago"], outputCol="features")
