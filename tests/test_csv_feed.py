@@ -58,3 +58,50 @@ def test_whole_files_split_into_numbered_lines(spark):
     )
     got = sorted(tuple(r) for r in lines_of_files(files).collect())
     assert got == [("a.csv", 1, "1,2,3,pv,10"), ("a.csv", 2, ""), ("a.csv", 3, "1,2,3,pv,11\r"), ("b.csv", 1, "1,2,3,pv,12")]
+
+
+def _write(path, lines, mtime):
+    import os
+
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        for line in lines:
+            fh.write(line + "\n")
+    os.utime(path, (mtime, mtime))
+
+
+# Made-up feed files for the test: a CRLF file with a header and a plain file.
+FILES = {
+    "behavior/dt=2025-06-07/part-000-00000.csv": ["user_id,item_id,category_id,behavior,timestamp\r", "1,2,3,pv,10\r", "1,2,3,pv,11\r"],
+    "behavior/dt=2025-06-07/part-000-00001.csv": ["4,5,6,buy,12", "", "4,5,x,pv,13"],
+    "behavior/dt=2025-06-07/part-000-00002.csv": ["7,8,9,pv,20"],
+}
+
+
+def test_raw_files_round_trip(spark, tmp_path):
+    from trendlens.sources.behavior_csv import read_csv_files_as_lines
+
+    for i, (name, lines) in enumerate(FILES.items()):
+        _write(str(tmp_path / name), lines, 1_700_000_000 + i)
+    got = sorted(tuple(r) for r in read_csv_files_as_lines(spark, str(tmp_path), base=str(tmp_path)).collect())
+    want = sorted((name, i + 1, line) for name, lines in FILES.items() for i, line in enumerate(lines))
+    assert got == want
+
+
+def test_stream_load_resumes_without_duplicates(spark, tmp_path):
+    from trendlens.streaming.jobs import csv_behavior_stream_load
+
+    names = list(FILES)
+    landing = tmp_path / "landing"
+    for i, name in enumerate(names[:2]):
+        _write(str(landing / name), FILES[name], 1_700_000_000 + i)
+    run = str(tmp_path / "run")
+    csv_behavior_stream_load(spark, str(landing), run)
+    _write(str(landing / names[2]), FILES[names[2]], 1_700_000_002)
+    loaded = csv_behavior_stream_load(spark, str(landing), run)
+    got = sorted((r.file_name, r.line_no, r.ts) for r in loaded.collect())
+    assert got == [(names[0], 2, 10), (names[0], 3, 11), (names[1], 1, 12), (names[2], 1, 20)]
+    quarantine = spark.read.parquet(f"{run}/quarantine")
+    assert sorted((r.file_name, r.line_no, r.reason) for r in quarantine.collect()) == [
+        (names[0], 1, "bad_user_id"), (names[1], 2, "field_count"), (names[1], 3, "bad_category_id")
+    ]

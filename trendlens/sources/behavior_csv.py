@@ -91,7 +91,7 @@ def read_csv_files_as_lines(spark: SparkSession, path: str, base: str | None = N
     few thousand lines, so a file is a small unit of work. ``file_name`` is the path
     relative to ``base`` when given, else the full path.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     return lines_of_files(_with_file_name(files, base))
 
 

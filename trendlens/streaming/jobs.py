@@ -264,11 +264,8 @@ def read_csv_file_stream(spark: SparkSession, csv_dir: str, files_per_batch: int
     Files are read whole, one per micro-batch; ``file_name`` is the path below
     ``csv_dir``.
     """
-    files = (
-        spark.readStream.option("wholetext", True)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", True)
-        .text(csv_dir)
+    files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(
+        csv_dir, wholetext=True, recursiveFileLookup=True
     )
     prefix = "file:" + os.path.abspath(csv_dir).rstrip("/") + "/" if "://" not in csv_dir else csv_dir.rstrip("/") + "/"
     full = F.col("_metadata.file_path")
