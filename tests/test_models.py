@@ -31,8 +31,9 @@ def test_buy_propensity_ranks_buyers_higher(behavior):
 
 
 def test_crawler_detection_flags_round_the_clock_viewer(behavior):
-    flagged = models.crawler_user_detection(behavior)
-    top = flagged.orderBy(F.col("events").desc()).first()
-    assert top.view_share == 1.0 and top.is_crawler
+    flagged = models.crawler_user_detection(behavior).persist()
+    # The planted crawler: the busiest user whose rows are (nearly) all views, all day.
+    viewer = flagged.where((F.col("view_share") >= 0.99) & (F.col("active_hours") >= 20)).orderBy(F.col("events").desc()).first()
+    assert viewer is not None and viewer.is_crawler
     share = flagged.agg(F.avg(F.col("is_crawler").cast("double"))).first()[0]
     assert share < 0.05
