@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.event_time import epoch_floor, window_end_ms_of_arrival
 from trendlens.functions.tokens import normalize_word, split_words
 from trendlens.operators.ranking import top_n
+from trendlens.operators.windows import segment_window_counts
 from trendlens.sources.sinks import materialize
 from trendlens.sources.tables import read_table
 
@@ -76,18 +77,14 @@ def trending_words_sliding(
 ) -> DataFrame:
     """Top ``n`` non-empty words of each ``size_ms`` arrival window sliding by ``slide_ms``.
 
-    Words are first counted per slide-sized pane; each pane count is then spread over the
-    windows holding it, so the generated rows are (word-panes x windows), not tokens x
-    windows.
+    Words are first counted per slide-sized pane; a word's pane counts then become
+    stretches of windows with a constant count (``segment_window_counts``), so one row
+    is generated per (word, window) rather than per token and window.
     """
-    panes = windowed_word_count(lines, slide_ms, drop_empty=True)
-    start = F.col("window_end_ms") - F.lit(slide_ms)
-    ends = F.sequence(start + F.lit(slide_ms), start + F.lit(size_ms), F.lit(slide_ms).cast("long"))
-    counts = (
-        panes.select("word", "word_count", F.explode(ends).alias("window_end_ms"))
-        .groupBy("window_end_ms", "word")
-        .agg(F.sum("word_count").alias("word_count"))
+    panes = windowed_word_count(lines, slide_ms, drop_empty=True).select(
+        "word", (F.col("window_end_ms") - F.lit(slide_ms)).alias("_pane"), F.col("word_count").alias("_n")
     )
+    counts = segment_window_counts(panes, ["word"], size_ms, slide_ms, "word_count", scale=1)
     return rank_words(counts, n)
 
 
