@@ -3,8 +3,8 @@
 import pytest
 
 from trendlens.plans import activity, csv_feed, hot_items, word_count
-from trendlens.plans.sql import oracle_queries
-from tests.oracle import duckdb_rows, first_difference, same_multiset, spark_rows
+from trendlens.plans.sql import result_sql
+from tests.sql_compare import duckdb_rows, first_difference, same_multiset, spark_rows
 
 JOBS = {}
 for module in (hot_items, activity, csv_feed, word_count):
@@ -12,7 +12,7 @@ for module in (hot_items, activity, csv_feed, word_count):
         if name.endswith("_job"):
             JOBS[name[: -len("_job")]] = getattr(module, name)
 
-SQL = oracle_queries()
+SQL = result_sql()
 
 
 def test_every_sql_has_a_job():
