@@ -55,3 +55,36 @@ def rank_all(
 def by_count_then_key(count_col: str, *keys: str) -> list[Column]:
     """The usual leaderboard order: count descending, then keys ascending."""
     return [F.col(count_col).desc()] + [F.col(k).asc() for k in keys]
+
+
+def rank_all_sorted(
+    df: DataFrame,
+    group: str,
+    order: Sequence[Column],
+    rank_col: str = "rank",
+    size_col: str | None = None,
+) -> DataFrame:
+    """Gap-free ranks within each group without putting a whole group in one task.
+
+    The rows are sorted globally by (group, order), which range-partitions them evenly
+    however large a group is. Each task numbers its rows; a small table of (task,
+    group) row counts gives each task's offset within the group (a running sum over the
+    few tasks a group spans), and the rank is offset + position. The order must be
+    total within a group.
+    """
+    pos_bits = 33
+    sorted_rows = df.orderBy(F.col(group).asc(), *order).withColumn("_id", F.monotonically_increasing_id())
+    numbered = sorted_rows.withColumn("_part", F.shiftright("_id", pos_bits)).withColumn(
+        "_pos", F.col("_id").bitwiseAND(F.lit((1 << pos_bits) - 1))
+    )
+    spans = numbered.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    along = Window.partitionBy(group).orderBy("_part")
+    spans = spans.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    if size_col:
+        spans = spans.withColumn(size_col, F.sum("_n").over(Window.partitionBy(group)))
+    keep = ["_part", group, "_offset", "_first"] + ([size_col] if size_col else [])
+    out = numbered.join(spans.select(*keep), ["_part", group])
+    rank = (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("int")
+    return out.withColumn(rank_col, rank).drop("_id", "_part", "_pos", "_offset", "_first")

@@ -23,7 +23,7 @@ from trendlens.operators.behavior import (
     filter_behavior,
     page_views,
 )
-from trendlens.operators.ranking import by_count_then_key, rank_all, top_n
+from trendlens.operators.ranking import by_count_then_key, rank_all_sorted, top_n
 from trendlens.operators.windows import (
     pane_counts,
     segment_window_counts,
@@ -96,9 +96,13 @@ def hot_items_with_ties(
 
 
 def item_window_ranks(behavior: DataFrame, size: int = SIZE_S, slide: int = SLIDE_S) -> DataFrame:
-    """Every item's gap-free rank in every window, with the window's item count."""
+    """Every item's gap-free rank in every window, with the window's item count.
+
+    Ranked by a global sort (``rank_all_sorted``), so a window with very many items is
+    spread over many tasks instead of being sorted in one.
+    """
     counts = item_view_counts(behavior, size, slide)
-    ranked = rank_all(
+    ranked = rank_all_sorted(
         counts, "window_end_ms", by_count_then_key("view_count", "item_id"), size_col="items_in_window"
     )
     return ranked.select("window_end_ms", "item_id", "rank", "view_count", "items_in_window")
