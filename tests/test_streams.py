@@ -134,3 +134,11 @@ def test_keyed_timer_stream_equals_window_stream(spark, tmp_path):
     got = hot_items_keyed_timer_stream(spark, landing, str(tmp_path / "run_timers"), buckets=2)
     cols = ["window_end_ms", "rank", "item_id", "view_count"]
     assert rows_of(got, cols) == rows_of(want, cols)
+
+
+def test_stream_with_no_files_yet_is_empty(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    got = jobs.hot_items_stream(spark, str(landing), str(tmp_path / "run"))
+    assert got.count() == 0
+    assert got.columns == ["window_end_ms", "rank", "item_id", "view_count"]

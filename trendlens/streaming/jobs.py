@@ -33,7 +33,15 @@ from trendlens.streaming.landed import (
     with_event_time_watermark,
 )
 from trendlens.streaming.runner import run_available
-from trendlens.streaming.sinks import BATCH_COL, batch_path, batch_writer, latest_per_key, read_sink, write_batch
+from trendlens.streaming.sinks import (
+    BATCH_COL,
+    batch_path,
+    batch_writer,
+    latest_per_key,
+    path_exists,
+    read_sink,
+    write_batch,
+)
 from trendlens.streaming.state import open_aggregates
 
 SIZE = "3600 seconds"
@@ -63,6 +71,9 @@ def run_closed_windows(
     """
     checkpoint, sink = _paths(run_dir)
     run_available(spark, aggregated, checkpoint, batch_writer(sink, finalize))
+    if not path_exists(spark, sink):
+        # No file has landed yet: no batch ran, so there is no state and no output.
+        return finalize(spark.createDataFrame([], aggregated.schema))
     if flush:
         write_batch(finalize(open_aggregates(spark, checkpoint, aggregated)), sink, "flush")
     return read_sink(spark, sink)

@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch_id"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever Hadoop filesystem it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def batch_path(sink: str, batch_id) -> str:
     return f"{sink}/{BATCH_COL}={batch_id}"
 
