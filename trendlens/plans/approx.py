@@ -37,12 +37,18 @@ def approx_distinct_viewers(behavior: DataFrame, size: int = SIZE_S, slide: int
 
     One sketch per (item, pane) is merged over the panes of each window, so the distinct
     users of a window are never gathered; a sketch holds at most ``2^lg_k`` registers.
+    The pane sketches are partitioned by item (one row per item and pane, so no skew)
+    before they are spread over their windows, so the merge per (item, window) runs in
+    the same task and the spread sketches are never shuffled.
     """
     views = page_views(behavior, keys=("item_id", "user_id"))
     panes = views.groupBy("item_id", epoch_floor(F.col("ts"), slide).alias("_pane")).agg(
         F.hll_sketch_agg("user_id", lg_k).alias("_sk")
     )
-    spread = panes.select("item_id", "_sk", F.explode(pane_window_ends("_pane", size, slide)).alias("window_end_ms"))
+    parts = int(behavior.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = panes.repartition(parts, "item_id").select(
+        "item_id", "_sk", F.explode(pane_window_ends("_pane", size, slide)).alias("window_end_ms")
+    )
     merged = spread.groupBy("item_id", "window_end_ms").agg(F.hll_union_agg("_sk").alias("_sk"))
     return merged.select("item_id", "window_end_ms", F.hll_sketch_estimate("_sk").alias("approx_viewers"))
 
