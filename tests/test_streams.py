@@ -142,3 +142,27 @@ def test_stream_with_no_files_yet_is_empty(spark, tmp_path):
     got = jobs.hot_items_stream(spark, str(landing), str(tmp_path / "run"))
     assert got.count() == 0
     assert got.columns == ["window_end_ms", "rank", "item_id", "view_count"]
+
+
+def test_dedup_merge_counts_copies_across_files(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    event = (1, 2, None, "pv", T)
+    land(landing, 0, T + 300, [event, (1, 3, 1, "cart", T + 5)])
+    land(landing, 1, T + 600, [event, event, (1, 3, 1, "cart", T + 6)])
+    table = jobs.behavior_dedup_merge(spark, landing, str(tmp_path / "run"))
+    got = {(r.item_id, r.ts): (r.copies, int(r.first_landed_at.timestamp())) for r in table.collect()}
+    assert got == {(2, T): (3, T + 300), (3, T + 5): (1, T + 300), (3, T + 6): (1, T + 600)}
+
+
+def test_report_stream_text_sink_holds_the_blocks(spark, tmp_path):
+    import glob
+
+    landing = str(tmp_path / "landing")
+    land(landing, 0, T + 3600 * 3, ROWS)
+    run = str(tmp_path / "run")
+    reports = jobs.hot_items_report_stream(spark, landing, run)
+    blocks = sorted(r.report for r in reports.collect())
+    assert len(blocks) == 13 and all(b.endswith("=" * 41 + "\n") for b in blocks)
+    text = "".join(open(p, encoding="utf-8").read() for p in glob.glob(f"{run}/text/*/part-*"))
+    assert text.count("商品ID=") == sum(b.count("商品ID=") for b in blocks)
+    assert text.count("=" * 41 + "\n") == 2 * len(blocks)
