@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlens.session import ship_package
+
 SUMMARY_SCHEMA = "window_end_ms long, item_id long, counter long"
 
 
@@ -71,6 +73,7 @@ def misra_gries_window_summaries(views: DataFrame, k: int, size: int, slide: int
     per open window plus one Arrow batch); the task summaries are then merged: counters
     are summed per (window, item) and the reduction is applied once more per window.
     """
+    ship_package(views.sparkSession)
     partial = views.select("item_id", "ts").mapInPandas(_summarize_partition(k, size, slide), SUMMARY_SCHEMA)
     merged = partial.groupBy("window_end_ms", "item_id").agg(F.sum("counter").alias("counter"))
     by_count = Window.partitionBy("window_end_ms").orderBy(F.col("counter").desc(), F.col("item_id").asc())

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from trendlens.session import ship_package
+
 # With several stateful operators allowed, Spark drops late rows by the watermark of the
 # batch before the previous one, so a row arriving right after the watermark passed it
 # still counts everywhere. The jobs here run one stateful operator each and turn this
@@ -44,6 +46,7 @@ def run_available(
     ``on_batch(batch_df, batch_id)`` must be idempotent for a given ``batch_id``: after
     a failure Spark replays the last uncommitted batch with the same id and rows.
     """
+    ship_package(spark)
     conf = {_ALLOW_MULTIPLE: "false"}
     conf.update(extra_conf or {})
     with session_conf(spark, **conf):

@@ -23,6 +23,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from trendlens.functions.event_time import sliding_window_ends
 from trendlens.plans.hot_items import rank_window_counts
+from trendlens.session import ship_package
 from trendlens.streaming.landed import not_future, read_landed_behavior, views_after_watermark, with_event_time_watermark
 from trendlens.streaming.runner import run_available
 from trendlens.streaming.sinks import batch_writer, read_sink, write_batch
@@ -94,6 +95,7 @@ def hot_items_keyed_timer_stream(
     flush: bool = True,
 ) -> DataFrame:
     """Streaming hot items ranked by event-time timers over per-window buffered counts."""
+    ship_package(spark)
     rows = with_event_time_watermark(not_future(read_landed_behavior(spark, landed_dir)), 0)
     views = views_after_watermark(rows)
     assigned = views.select(
