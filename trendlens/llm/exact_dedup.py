@@ -86,14 +86,13 @@ def _blocks(batches):
             yield pa.RecordBatch.from_arrays(columns, names=["fingerprint", "n_bytes", "block_no", "block"])
 
 
-def mixed_fingerprints(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The repeated fingerprints under which the blocks of some texts differ."""
+def mixed_fingerprints(docs: DataFrame) -> DataFrame:
+    """The fingerprints and block numbers under which the blocks of some texts differ."""
     blocks = docs.select(single_spaced(F.col("text"))).mapInArrow(
         _blocks, "fingerprint binary, n_bytes long, block_no long, block binary"
     )
     return (
-        blocks.join(repeated, ["fingerprint", "n_bytes"], "left_semi")
-        .groupBy("fingerprint", "n_bytes", "block_no")
+        blocks.groupBy("fingerprint", "n_bytes", "block_no")
         .agg(F.min("block").alias("low"), F.max("block").alias("high"))
         .where(F.col("low") != F.col("high"))
     )
@@ -117,8 +116,7 @@ def exact_duplicates(docs: DataFrame, row_id: str | None = None) -> DataFrame:
         spark, add_text_columns(texts, _describe, "fingerprint binary, n_bytes long, text_sha256 string"), "fingerprints"
     )
     key = ["fingerprint", "n_bytes"]
-    repeated = hashed.groupBy(*key).count().where(F.col("count") > 1).select(*key)
-    if not mixed_fingerprints(docs, repeated).isEmpty():
+    if not mixed_fingerprints(docs).isEmpty():
         key = [*key, "text_sha256"]
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("_first")
     groups = hashed.groupBy(*key).agg(first, F.count("*").alias("_size")).where(F.col("_size") > 1)

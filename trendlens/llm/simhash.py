@@ -210,27 +210,24 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     )
 
 
-def near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, row_id: str | None = None
-) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Groups documents whose fingerprints are linked by steps of at most ``max_bits`` bits.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one row per
-    input row: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` (the smallest
-    id of the group, itself included), and ``row_id`` if such a column is named.
+    input row: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` (the smallest
+    id of the group, itself included).
 
     Null, empty and blank texts have fingerprint 0 and are linked like any other. Equal
     texts and repeated rows always share a group. A null id is never the smallest unless
     the group has no other. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    carried = [row_id] if row_id else []
 
     def compute(texts):
         values = np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64)
         return [values.view(np.int64)]
 
-    hashed = add_text_columns(docs.select("doc_id", *carried, "text"), compute, "_bits long")
+    hashed = add_text_columns(docs.select("doc_id", "text"), compute, "_bits long")
     hashed = materialize(spark, hashed, "simhashes")
     distinct = materialize(
         spark, hashed.groupBy(F.col("_bits").alias("fingerprint")).agg(F.min("doc_id").alias("first_id")), "distinct-simhashes"
@@ -242,7 +239,7 @@ def near_duplicates(
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(groups, "root").select("fingerprint", "component_id")
     return hashed.join(named, F.col("_bits") == F.col("fingerprint")).select(
-        "doc_id", F.lower(F.lpad(F.hex("_bits"), 16, "0")).alias("fingerprint"), "component_id", *carried
+        "doc_id", F.lower(F.lpad(F.hex("_bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 

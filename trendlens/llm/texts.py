@@ -22,11 +22,18 @@ _UNEVEN_GAP = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Table ``name`` of the folder, for operators that run Python on executors."""
-    ship_package(spark)
+    """Table ``name`` of the folder."""
     return read_table(spark, tables_dir, name)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` is called that in any case."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def single_spaced(text: Column) -> Column:
     """The text with each run of white space replaced by one blank; null becomes empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), _UNEVEN_GAP, " ").alias("text")
@@ -43,6 +50,7 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, partitions: int = 12)
     All rows are taken when there are no more than ``limit``. The choice does not depend
     on how the table is split into files.
     """
+    ship_package(rows.sparkSession)
     total = rows.count()
     if total > limit:
         share = int(2**32 * limit / total)
@@ -57,6 +65,7 @@ def add_text_columns(rows: DataFrame, compute, columns: str, keep_text: bool = F
     array per column of the DDL string ``columns``. ``text`` itself is dropped unless
     ``keep_text``.
     """
+    ship_package(rows.sparkSession)
     added = T.StructType.fromDDL(columns).fields
     kept = [f for f in rows.schema.fields if keep_text or f.name != "text"]
     names = [f.name for f in kept + added]
@@ -76,3 +85,13 @@ def add_text_columns(rows: DataFrame, compute, columns: str, keep_text: bool = F
 def text_bytes(column: pa.Array) -> list[bytes]:
     """The texts of an Arrow column as UTF-8 bytes; null becomes empty."""
     return column.cast(pa.binary()).fill_null(b"").to_pylist()
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
+    """``text`` and ``label`` of about ``limit`` documents at most that have one.
+
+    The labels are sampled before the join, so that only their bounded number is broadcast.
+    """
+    chosen = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
+    chosen = F.broadcast(bounded_sample(chosen, "doc_id", limit))
+    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
