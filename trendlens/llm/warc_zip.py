@@ -35,9 +35,11 @@ from trendlens.session import new_run_dir, ship_package
 from trendlens.sources.sinks import materialize
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
-# A package is closed after this many bytes of records, and a task reads about as many.
+# A package is closed after this many bytes of records.
 PACKAGE_BYTES = 64 << 20
-RANGE_BYTES = 8 << 20
+# Records are read in blocks of about this size, and a task gets a few blocks.
+BLOCK_BYTES = 4 << 20
+BLOCKS_PER_TASK = 8
 _RECORD_DATE = "2000-01-01T00:00:00Z"
 
 #: A record that was read back; a revisit has no payload of its own.
@@ -256,10 +258,12 @@ def read_packages(packages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema=to_arrow_schema(RECORD))
 
     ranges = packages.repartition("path").mapInArrow(locate, "path string, start long, length long")
-    blocks = ranges.groupBy("path", F.floor(F.col("start") / RANGE_BYTES).alias("block")).agg(
+    blocks = ranges.groupBy("path", F.floor(F.col("start") / BLOCK_BYTES).alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("start", "length"))).alias("records")
     )
-    return blocks.select("path", "records").mapInArrow(read, RECORD)
+    # The index is tiny beside the records, so its size can't tell how many tasks to use.
+    blocks = materialize(packages.sparkSession, blocks.select("path", "records"), "record-blocks")
+    return blocks.repartition(-(-blocks.count() // BLOCKS_PER_TASK) or 1).mapInArrow(read, RECORD)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
