@@ -120,6 +120,8 @@ def exact_duplicates(docs: DataFrame, row_id: str | None = None) -> DataFrame:
         key = [*key, "text_sha256"]
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("_first")
     groups = hashed.groupBy(*key).agg(first, F.count("*").alias("_size")).where(F.col("_size") > 1)
+    # Read from a table of their own, they leave Spark free to split the rows of a large group.
+    groups = materialize(spark, groups, "copy-groups")
     kept = F.coalesce(F.col("_first._row") == F.col("_row"), F.lit(True))
     return hashed.join(groups, key, "left").select(
         "doc_id",
