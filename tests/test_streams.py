@@ -163,6 +163,55 @@ def test_report_stream_text_sink_holds_the_blocks(spark, tmp_path):
     reports = jobs.hot_items_report_stream(spark, landing, run)
     blocks = sorted(r.report for r in reports.collect())
     assert len(blocks) == 13 and all(b.endswith("=" * 41 + "\n") for b in blocks)
-    text = "".join(open(p, encoding="utf-8").read() for p in glob.glob(f"{run}/text/*/part-*"))
+    text = "".join(open(p, encoding="utf-8").read() for p in glob.glob(f"{run}/text*/*/part-*"))
     assert text.count("商品ID=") == sum(b.count("商品ID=") for b in blocks)
     assert text.count("=" * 41 + "\n") == 2 * len(blocks)
+
+
+def test_results_do_not_depend_on_files_per_trigger(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    for seq in range(9):
+        landed = T + 900 * (seq + 1)
+        rows = [(1, seq % 3, 1, "pv", landed - 60 * k) for k in range(1, 6)]
+        late, future = (2, 7, 1, "pv", landed - 3000), (3, 8, 1, "pv", landed + 500)
+        land(landing, seq, landed, rows + [late, future, (4, 9, 1, "fav", landed - 7000)])
+    cols = ["item_id", "window_end_ms", "view_count"]
+    found = {
+        n: rows_of(jobs.item_view_counts_stream(spark, landing, str(tmp_path / f"run{n}"), files_per_batch=n), cols)
+        for n in (1, 4, 100)
+    }
+    assert found[1] == found[4] == found[100] and {r[0] for r in found[1]} == {0, 1, 2, 7}
+    dropped = {
+        n: rows_of(jobs.late_rows_stream(spark, landing, str(tmp_path / f"late{n}"), files_per_batch=n), ["item_id", "ts", "reason"])
+        for n in (1, 4, 100)
+    }
+    assert dropped[1] == dropped[4] == dropped[100]
+    assert {r[2] for r in dropped[1]} == {"late", "future"}
+
+
+def test_going_on_after_a_flush_repeats_no_window(spark, tmp_path):
+    landing, run = str(tmp_path / "landing"), str(tmp_path / "run")
+    land(landing, 0, T + 400, ROWS)
+    assert jobs.hot_items_stream(spark, landing, run).count() == 37
+    land(landing, 1, T + 100000, [(0, 0, 0, "buy", T + 99000)])
+    after = jobs.hot_items_stream(spark, landing, run, flush=False)
+    assert after.count() == after.select("window_end_ms", "rank").distinct().count() == 37
+
+
+def test_report_stream_with_no_files_yet_is_empty(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    got = jobs.hot_items_report_stream(spark, str(tmp_path / "landing"), str(tmp_path / "run"))
+    assert got.columns == ["window_end_ms", "report"] and got.count() == 0
+
+
+def test_keyed_table_ignores_a_replayed_batch(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from trendlens.streaming.keyed_table import KeyedTable
+
+    table = KeyedTable(str(tmp_path / "table"), {"k": "string", "t": "bigint"}, F.floor(F.col("t") / 10), {"n": "bigint"})
+    first = spark.createDataFrame([("a", 1, 2), ("a", 1, 3), (None, None, 1)], "k string, t long, n long")
+    second = spark.createDataFrame([("a", 1, 10), ("b", 99, 1)], "k string, t long, n long")
+    for number, changes in ((0, first), (1, second), (1, second)):
+        table.merge(changes, number)
+    assert {(r.k, r.t, r.n) for r in table.read(spark).collect()} == {("a", 1, 15), (None, None, 1), ("b", 99, 1)}

@@ -101,13 +101,12 @@ def segment_window_counts(
     turns that unit into the milliseconds of ``window_end_ms``.
     """
     keys = _keys(keys)
-    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     changes = F.array(
         F.struct((F.col("_pane") + F.lit(slide)).alias("e"), F.col("_n").alias("d")),
         F.struct((F.col("_pane") + F.lit(size + slide)).alias("e"), (-F.col("_n")).alias("d")),
     )
     points = (
-        panes.repartition(parts, *keys)
+        panes.repartition(*keys)
         .select(*keys, F.explode(changes).alias("_c"))
         .groupBy(*keys, F.col("_c.e").alias("_e"))
         .agg(F.sum("_c.d").alias("_d"))

@@ -20,24 +20,27 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.tokens import split_words
 from trendlens.operators.behavior import BEHAVIOR_CODES, EVENT_KEY, PAGE_VIEW
-from trendlens.operators.windows import behavior_counts
+from trendlens.operators.windows import behavior_counts, sliding_window_counts
 from trendlens.plans.hot_items import leaderboard_reports, rank_window_counts
 from trendlens.plans.word_count import rank_words
-from trendlens.schemas import TEXT_LINES
+from trendlens.schemas import TEXT_LINES, USER_BEHAVIOR
 from trendlens.sources.behavior_csv import classify_csv_lines, lines_of_files
+from trendlens.streaming.keyed_table import KeyedTable
 from trendlens.streaming.landed import (
+    FILES_PER_BATCH,
+    MAX_FILE_AGE,
     after_watermark,
+    landing_limits,
     not_future,
     read_landed_behavior,
+    still_open,
     views_after_watermark,
     with_event_time_watermark,
+    with_landing_limit,
 )
 from trendlens.streaming.runner import run_available
 from trendlens.streaming.sinks import (
-    BATCH_COL,
     batch_path,
-    batch_writer,
-    latest_per_key,
     path_exists,
     read_sink,
     write_batch,
@@ -62,38 +65,80 @@ def run_closed_windows(
     finalize,
     run_dir: str,
     flush: bool = True,
+    text_column: str | None = None,
 ) -> DataFrame:
-    """Runs a windowed streaming aggregation; returns the finished rows of the sink.
+    """Runs a windowed streaming aggregation; returns the finished rows.
 
     ``finalize`` turns the aggregated rows of closed windows into result rows; it is
-    applied to each micro-batch's emitted windows and, when ``flush`` is set, to the
-    windows still open at the end of the stream.
+    applied to each micro-batch's emitted windows, which go to the append-only ``sink``.
+    When ``flush`` is set, the windows still open at the end of the stream are finished the
+    same way. They go to a folder of their own that each run replaces, so a run that goes on
+    later writes them to the sink once they close. ``text_column`` is also written as text.
     """
     checkpoint, sink = _paths(run_dir)
-    run_available(spark, aggregated, checkpoint, batch_writer(sink, finalize))
+
+    def writer(suffix: str):
+        def on_batch(batch: DataFrame, batch_id) -> None:
+            rows = finalize(batch).persist()
+            write_batch(rows, f"{sink}{suffix}", batch_id)
+            if text_column:
+                blocks = rows.select(F.regexp_replace(text_column, r"\n\z", "").alias("value"))
+                write_batch(blocks, f"{run_dir}/text{suffix}", batch_id, fmt="text")
+            rows.unpersist()
+
+        return on_batch
+
+    run_available(spark, aggregated, checkpoint, writer(""))
     if not path_exists(spark, sink):
         # No file has landed yet: no batch ran, so there is no state and no output.
         return finalize(spark.createDataFrame([], aggregated.schema))
+    done = read_sink(spark, sink)
     if flush:
-        write_batch(finalize(open_aggregates(spark, checkpoint, aggregated)), sink, "flush")
-    return read_sink(spark, sink)
+        writer("-open")(open_aggregates(spark, checkpoint, aggregated), "flush")
+        done = done.unionByName(read_sink(spark, f"{sink}-open"))
+    return done
 
 
 # ---------------------------------------------------------------- behaviour streams
 
 
+def windowed_rows(
+    spark: SparkSession, landed_dir: str, run_dir: str, delay_s: int, size: str, slide: str, files_per_batch: int
+) -> DataFrame:
+    """The landed rows once for each ``window`` they count in, under the feed's lateness rule."""
+    limits = landing_limits(spark, landed_dir, run_dir, files_per_batch)
+    rows = not_future(read_landed_behavior(spark, landed_dir, files_per_batch))
+    rows = with_landing_limit(with_event_time_watermark(rows, delay_s), limits, delay_s)
+    windows = rows.select("*", F.window("event_time", size, slide).alias("window"))
+    return windows.where(still_open(F.unix_seconds("window.end")))
+
+
 def windowed_view_counts(
-    spark: SparkSession, landed_dir: str, delay_s: int = 0, keys=("item_id",), size=SIZE, slide=SLIDE
+    spark: SparkSession,
+    landed_dir: str,
+    run_dir: str,
+    delay_s: int = 0,
+    keys=("item_id",),
+    size=SIZE,
+    slide=SLIDE,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Streaming counts of views per key and sliding window, ``window, keys..., view_count``."""
-    rows = with_event_time_watermark(not_future(read_landed_behavior(spark, landed_dir)), delay_s)
+    rows = windowed_rows(spark, landed_dir, run_dir, delay_s, size, slide, files_per_batch)
     views = views_after_watermark(rows, keys=keys)
-    return views.groupBy(F.window("event_time", size, slide), *keys).agg(F.count(F.lit(1)).alias("view_count"))
+    return views.groupBy("window", *keys).agg(F.count(F.lit(1)).alias("view_count"))
 
 
-def item_view_counts_stream(spark: SparkSession, landed_dir: str, run_dir: str, delay_s: int = 0, flush: bool = True) -> DataFrame:
+def item_view_counts_stream(
+    spark: SparkSession,
+    landed_dir: str,
+    run_dir: str,
+    delay_s: int = 0,
+    flush: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Per-item sliding-window view counts, each window emitted once when closed."""
-    counts = windowed_view_counts(spark, landed_dir, delay_s)
+    counts = windowed_view_counts(spark, landed_dir, run_dir, delay_s, files_per_batch=files_per_batch)
 
     def finalize(df: DataFrame) -> DataFrame:
         return df.select("item_id", _end_ms().alias("window_end_ms"), "view_count")
@@ -105,7 +150,7 @@ def hot_items_stream(
     spark: SparkSession, landed_dir: str, run_dir: str, delay_s: int = 0, n: int = 3, flush: bool = True
 ) -> DataFrame:
     """Top ``n`` items of each closed window; append-only, each window written once."""
-    counts = windowed_view_counts(spark, landed_dir, delay_s)
+    counts = windowed_view_counts(spark, landed_dir, run_dir, delay_s)
 
     def finalize(df: DataFrame) -> DataFrame:
         return rank_window_counts(df.select(_end_ms().alias("window_end_ms"), "item_id", "view_count"), n)
@@ -117,30 +162,19 @@ def hot_items_report_stream(
     spark: SparkSession, landed_dir: str, run_dir: str, delay_s: int = 0, n: int = 3, flush: bool = True
 ) -> DataFrame:
     """One leaderboard text block per closed window, written to a text sink as well."""
-    counts = windowed_view_counts(spark, landed_dir, delay_s)
-    text_sink = os.path.join(run_dir, "text")
+    counts = windowed_view_counts(spark, landed_dir, run_dir, delay_s)
 
     def finalize(df: DataFrame) -> DataFrame:
         ranked = rank_window_counts(df.select(_end_ms().alias("window_end_ms"), "item_id", "view_count"), n)
         return leaderboard_reports(ranked)
 
-    checkpoint, sink = _paths(run_dir)
-
-    def on_batch(batch: DataFrame, batch_id) -> None:
-        reports = finalize(batch).persist()
-        write_batch(reports, sink, batch_id)
-        write_batch(reports.select(F.regexp_replace("report", r"\n\z", "").alias("value")), text_sink, batch_id, fmt="text")
-        reports.unpersist()
-
-    run_available(spark, counts, checkpoint, on_batch)
-    if flush:
-        on_batch(open_aggregates(spark, checkpoint, counts), "flush")
-    return read_sink(spark, sink, ["window_end_ms", "report"])
+    reports = run_closed_windows(spark, counts, finalize, run_dir, flush, text_column="report")
+    return reports.select("window_end_ms", "report")
 
 
 def hot_categories_stream(spark: SparkSession, landed_dir: str, run_dir: str, n: int = 3, flush: bool = True) -> DataFrame:
     """Top ``n`` categories by views per closed sliding window."""
-    counts = windowed_view_counts(spark, landed_dir, keys=("category_id",))
+    counts = windowed_view_counts(spark, landed_dir, run_dir, keys=("category_id",))
 
     def finalize(df: DataFrame) -> DataFrame:
         return rank_window_counts(
@@ -157,9 +191,9 @@ def distinct_viewers_stream(spark: SparkSession, landed_dir: str, run_dir: str,
     many tasks; since a window's keys are all emitted by one micro-batch, the per-item
     totals are finished per batch.
     """
-    rows = with_event_time_watermark(not_future(read_landed_behavior(spark, landed_dir)), 0)
+    rows = windowed_rows(spark, landed_dir, run_dir, 0, SIZE, SLIDE, FILES_PER_BATCH)
     views = views_after_watermark(rows, keys=("item_id", "user_id"))
-    per_user = views.groupBy(F.window("event_time", SIZE, SLIDE), "item_id", "user_id").agg(
+    per_user = views.groupBy("window", "item_id", "user_id").agg(
         F.count(F.lit(1)).alias("n")
     )
 
@@ -173,8 +207,8 @@ def distinct_viewers_stream(spark: SparkSession, landed_dir: str, run_dir: str,
 
 def behavior_mix_stream(spark: SparkSession, landed_dir: str, run_dir: str, delay_s: int = 600, flush: bool = True) -> DataFrame:
     """Rows by behaviour per 5-minute event-time window, final once the watermark passes."""
-    rows = with_event_time_watermark(not_future(read_landed_behavior(spark, landed_dir)), delay_s)
-    mix = rows.groupBy(F.window("event_time", "300 seconds")).agg(
+    rows = windowed_rows(spark, landed_dir, run_dir, delay_s, SLIDE, SLIDE, FILES_PER_BATCH)
+    mix = rows.groupBy("window").agg(
         *behavior_counts("behavior", BEHAVIOR_CODES), F.count(F.lit(1)).alias("total")
     )
 
@@ -186,84 +220,76 @@ def behavior_mix_stream(spark: SparkSession, landed_dir: str, run_dir: str, dela
 
 
 def late_rows_stream(
-    spark: SparkSession, landed_dir: str, run_dir: str, delay_s: int = 0, size_s: int = 3600, slide_s: int = 300
+    spark: SparkSession,
+    landed_dir: str,
+    run_dir: str,
+    delay_s: int = 0,
+    size_s: int = 3600,
+    slide_s: int = 300,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The rows the hot-items stream throws away, with ``reason`` 'future' or 'late'.
 
-    A stateless stream: each micro-batch classifies its rows against the event-time
-    frontier of the batches before it (the largest kept ``ts``). The frontier after each
-    batch is stored with the batch's dropped-row count in a one-row table
-    (``frontier/batch_id=N``); a run keeps it in memory between batches and reads the
-    table only when it resumes. Dropped rows go to the side table ``sink``.
+    A stateless stream that judges each row by the files that landed before its own. The
+    dropped rows go to the side table ``sink``, and their number per batch to ``dropped``.
     """
     checkpoint, sink = _paths(run_dir)
-    frontier_dir = os.path.join(run_dir, "frontier")
-    rows = read_landed_behavior(spark, landed_dir)
-    known: dict = {}
-
-    def frontier_before(batch_id: int):
-        if batch_id == 0:
-            return None
-        if batch_id - 1 not in known:
-            prev = spark.read.parquet(batch_path(frontier_dir, batch_id - 1)).first()
-            known[batch_id - 1] = None if prev is None else prev["frontier"]
-        return known[batch_id - 1]
+    limits = landing_limits(spark, landed_dir, run_dir, files_per_batch)
+    rows = with_landing_limit(read_landed_behavior(spark, landed_dir, files_per_batch), limits, delay_s)
+    last_end = F.col("ts") - F.pmod(F.col("ts"), F.lit(slide_s)) + F.lit(size_s)
+    reason = F.when(F.col("ts") > F.unix_seconds("landed_at"), "future").when(~still_open(last_end), "late")
+    dropped = rows.withColumn("reason", reason).where("reason is not null").drop("closed_until")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = frontier_before(batch_id)
-        wm = None if previous is None else previous - delay_s
-        future = F.col("ts") > F.unix_seconds("landed_at")
-        last_end = F.col("ts") - F.pmod(F.col("ts"), F.lit(slide_s)) + F.lit(size_s)
-        late = F.lit(False) if wm is None else (last_end <= F.lit(wm))
-        reason = F.when(future, F.lit("future")).when(late, F.lit("late"))
-        tagged = batch.withColumn("reason", reason)
-        stats = tagged.agg(
-            F.max(F.when(~future, F.col("ts"))).alias("m"), F.count("reason").alias("dropped")
-        ).first()
-        write_batch(tagged.where(F.col("reason").isNotNull()), sink, batch_id)
-        batch_max = stats["m"]
-        new = previous if batch_max is None else (batch_max if previous is None else max(previous, batch_max))
-        spark.createDataFrame([(new, stats["dropped"])], "frontier BIGINT, dropped BIGINT").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(batch_path(frontier_dir, batch_id))
-        known[batch_id] = new
-
-    run_available(spark, rows, checkpoint, on_batch)
-    return read_sink(spark, sink, ["user_id", "item_id", "category_id", "behavior", "ts", "landed_at", "reason"])
-
-
-def _update_log(spark: SparkSession, aggregated: DataFrame, run_dir: str, project) -> str:
-    checkpoint, sink = _paths(run_dir)
-    run_available(spark, aggregated, checkpoint, batch_writer(sink, project), output_mode="update")
-    return sink
+        write_batch(batch, sink, batch_id)
+        written = spark.read.schema(batch.schema).parquet(batch_path(sink, batch_id))
+        write_batch(written.agg(F.count("*").alias("dropped")), os.path.join(run_dir, "dropped"), batch_id)
 
+    run_available(spark, dropped, checkpoint, on_batch)
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], dropped.schema)
+    return read_sink(spark, sink, ["user_id", "item_id", "category_id", "behavior", "ts", "landed_at", "reason"])
 
-def item_view_counts_upsert(spark: SparkSession, landed_dir: str, run_dir: str) -> DataFrame:
-    """A keyed table of per-item window view counts, kept current per micro-batch.
 
-    The running counts live in the checkpointed state of an update-mode aggregation,
-    so a replayed batch is never counted twice; each batch writes the rows it changed
-    to an update log, and the table is each key's latest row.
-    """
-    rows = read_landed_behavior(spark, landed_dir).withColumn("event_time", F.timestamp_seconds("ts"))
+def item_view_counts_upsert(
+    spark: SparkSession, landed_dir: str, run_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A keyed table of per-item window view counts that each micro-batch merges into."""
+    rows = read_landed_behavior(spark, landed_dir, files_per_batch)
     views = rows.where((F.col("behavior") == PAGE_VIEW) & F.col("item_id").isNotNull() & F.col("ts").isNotNull())
-    counts = views.groupBy(F.window("event_time", SIZE, SLIDE), "item_id").agg(F.count(F.lit(1)).alias("view_count"))
-    sink = _update_log(
-        spark, counts, run_dir, lambda df: df.select("item_id", _end_ms().alias("window_end_ms"), "view_count")
+    table = KeyedTable(
+        f"{run_dir}/table",
+        keys={"item_id": "bigint", "window_end_ms": "bigint"},
+        sums={"view_count": "bigint"},
+        day=F.floor(F.col("window_end_ms") / 86_400_000),
     )
-    updates = spark.read.option("basePath", sink).parquet(f"{sink}/{BATCH_COL}=*")
-    return latest_per_key(updates, ["item_id", "window_end_ms"], ["view_count"])
 
+    def changes(batch: DataFrame) -> DataFrame:
+        return sliding_window_counts(batch, ["item_id"], size=3600, slide=300, count_col="view_count")
 
-def behavior_dedup_merge(spark: SparkSession, landed_dir: str, run_dir: str) -> DataFrame:
+    run_available(spark, views, _paths(run_dir)[0], lambda batch, n: table.merge(changes(batch), n))
+    return table.read(spark)
+
+
+def behavior_dedup_merge(
+    spark: SparkSession, landed_dir: str, run_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """An event table storing each redelivered event once, with its copies counted."""
-    rows = read_landed_behavior(spark, landed_dir)
-    events = rows.groupBy(*EVENT_KEY).agg(
-        F.min("landed_at").alias("first_landed_at"), F.count(F.lit(1)).alias("copies")
+    rows = read_landed_behavior(spark, landed_dir, files_per_batch)
+    types = {f.name: f.dataType.simpleString() for f in USER_BEHAVIOR.fields}
+    table = KeyedTable(
+        f"{run_dir}/table",
+        keys={k: types[k] for k in EVENT_KEY},
+        lows={"first_landed_at": "timestamp"},
+        sums={"copies": "bigint"},
+        day=F.floor(F.col("ts") / 86_400),
     )
-    sink = _update_log(spark, events, run_dir, lambda df: df)
-    updates = spark.read.option("basePath", sink).parquet(f"{sink}/{BATCH_COL}=*")
-    return latest_per_key(updates, list(EVENT_KEY), ["first_landed_at", "copies"])
+
+    def changes(batch: DataFrame) -> DataFrame:
+        return batch.select(*EVENT_KEY, F.col("landed_at").alias("first_landed_at"), F.lit(1).cast("long").alias("copies"))
+
+    run_available(spark, rows, _paths(run_dir)[0], lambda batch, n: table.merge(changes(batch), n))
+    return table.read(spark)
 
 
 # ------------------------------------------------------------------- CSV file streams
@@ -275,7 +301,7 @@ def read_csv_file_stream(spark: SparkSession, csv_dir: str, files_per_batch: int
     Files are read whole, one per micro-batch; ``file_name`` is the path below
     ``csv_dir``.
     """
-    files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(
+    files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE).text(
         csv_dir, wholetext=True, recursiveFileLookup=True
     )
     prefix = "file:" + os.path.abspath(csv_dir).rstrip("/") + "/" if "://" not in csv_dir else csv_dir.rstrip("/") + "/"
@@ -330,9 +356,10 @@ def hot_items_from_csv_stream(
 # ------------------------------------------------------------------ text-line streams
 
 
-def read_text_line_stream(spark: SparkSession, lines_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_text_line_stream(spark: SparkSession, lines_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming text lines with their arrival time, from Parquet files landing in order."""
-    return spark.readStream.schema(TEXT_LINES).option("maxFilesPerTrigger", files_per_batch).parquet(lines_dir)
+    stream = spark.readStream.schema(TEXT_LINES).option("maxFilesPerTrigger", files_per_batch)
+    return stream.option("maxFileAge", MAX_FILE_AGE).parquet(lines_dir)
 
 
 def windowed_word_counts_stream_df(spark: SparkSession, lines_dir: str, drop_empty: bool = False) -> DataFrame:
@@ -364,9 +391,17 @@ def top_words_per_window_stream(spark: SparkSession, lines_dir: str, run_dir: st
 
 def word_count_upsert(spark: SparkSession, lines_dir: str, run_dir: str) -> DataFrame:
     """A keyed (window, word) count table merged per micro-batch; late parts add to rows."""
+    table = KeyedTable(
+        f"{run_dir}/table",
+        keys={"window_end_ms": "bigint", "word": "string"},
+        sums={"word_count": "bigint"},
+        day=F.floor(F.col("window_end_ms") / 86_400_000),
+    )
+
+    def changes(batch: DataFrame) -> DataFrame:
+        tokens = batch.select(F.window("arrival_time", "5 seconds").alias("window"), F.explode(split_words("value")).alias("word"))
+        return tokens.select(_end_ms().alias("window_end_ms"), "word", F.lit(1).cast("long").alias("word_count"))
+
     lines = read_text_line_stream(spark, lines_dir)
-    tokens = lines.select("arrival_time", F.explode(split_words("value")).alias("word"))
-    counts = tokens.groupBy(F.window("arrival_time", "5 seconds"), "word").agg(F.count(F.lit(1)).alias("word_count"))
-    sink = _update_log(spark, counts, run_dir, lambda df: df.select(_end_ms().alias("window_end_ms"), "word", "word_count"))
-    updates = spark.read.option("basePath", sink).parquet(f"{sink}/{BATCH_COL}=*")
-    return latest_per_key(updates, ["window_end_ms", "word"], ["word_count"])
+    run_available(spark, lines, _paths(run_dir)[0], lambda batch, n: table.merge(changes(batch), n))
+    return table.read(spark)

@@ -1,30 +1,85 @@
 """Streaming reads of landed behaviour files, with the feed's lateness rule.
 
-Each landed file is one micro-batch (``maxFilesPerTrigger=1``), files are taken in
-landing order. Rows whose ``ts`` is after their file's ``landed_at`` are future-dated
-and dropped before the watermark, so they never advance it. The watermark then follows
-the largest event time of every kept row, whatever its behaviour, and trails it by the
-delay.
+The feed judges rows by the files that landed before theirs: a row counts in a window only
+if the window ends after the largest event time of those files, less a delay. Rows whose
+``ts`` is after their ``landed_at`` are future-dated and dropped before they count anywhere.
+
+A trigger takes many files, so the rule is applied inside it. A first, stateless pass over
+the new files records the largest event time per ``landed_at``; the stream proper joins its
+rows with the resulting limits, one row per landing time. Spark's own watermark only moves
+between triggers, so it trails these limits and drops nothing that counts. Results don't
+depend on how many files a trigger takes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.operators.behavior import PAGE_VIEW
 from trendlens.schemas import USER_BEHAVIOR
+from trendlens.sources.sinks import materialize
+from trendlens.streaming.runner import run_available
+from trendlens.streaming.sinks import batch_writer, path_exists, read_sink
+
+FILES_PER_BATCH = 100
+# Files are read however long before the newest one they were stamped.
+MAX_FILE_AGE = "36500d"
 
 
-def read_landed_behavior(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_landed_behavior(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming DataFrame of the behaviour files landing in ``path``."""
     return (
         spark.readStream.schema(USER_BEHAVIOR)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(path)
     )
 
 
+def landing_limits(
+    spark: SparkSession, path: str, run_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> tuple[DataFrame, int | None]:
+    """``of_landing, frontier`` per landing time seen so far, and the newest frontier.
+
+    ``frontier`` is the largest event time of the files that landed earlier, null for the
+    first. The pass keeps its own checkpoint in ``run_dir``, so only new files are read.
+    """
+    sink = f"{run_dir}/frontiers"
+    newest = F.max("ts").alias("newest")
+    run_available(
+        spark,
+        not_future(read_landed_behavior(spark, path, files_per_batch)).select("landed_at", "ts"),
+        f"{run_dir}/frontiers-checkpoint",
+        batch_writer(sink, lambda batch: batch.groupBy("landed_at").agg(newest).coalesce(1)),
+    )
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], "of_landing timestamp, frontier long"), None
+    earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    per_landing = read_sink(spark, sink).groupBy("landed_at").agg(F.max("newest").alias("newest"))
+    limits = materialize(
+        spark,
+        per_landing.select(F.col("landed_at").alias("of_landing"), "newest", F.max("newest").over(earlier).alias("frontier")),
+        "landing-limits",
+    )
+    return limits.select("of_landing", "frontier"), limits.agg(F.max("newest")).first()[0]
+
+
+def with_landing_limit(rows: DataFrame, limits: tuple[DataFrame, int | None], delay_s: int = 0) -> DataFrame:
+    """Adds ``closed_until``: windows that end at or before it (epoch seconds) are closed to
+    the row; null if none is. A file that landed after the limits were recorded is judged by
+    all files recorded then."""
+    table, newest = limits
+    frontier = F.when(F.col("of_landing").isNotNull(), F.col("frontier")).otherwise(F.lit(newest).cast("long"))
+    joined = rows.join(table, F.col("landed_at") == F.col("of_landing"), "left")
+    return joined.withColumn("closed_until", frontier - delay_s).drop("of_landing", "frontier")
+
+
+def still_open(window_end_s: Column) -> Column:
+    """Whether a window is open to a row that has ``closed_until``."""
+    return F.coalesce(window_end_s > F.col("closed_until"), F.lit(True))
+
+
 def not_future(df: DataFrame) -> DataFrame:
     return df.where(F.col("ts") <= F.unix_seconds("landed_at"))
 

@@ -48,9 +48,3 @@ def read_sink(spark: SparkSession, sink: str, columns: list[str] | None = None)
     df = spark.read.option("basePath", sink).parquet(f"{sink}/{BATCH_COL}=*")
     df = df.drop(BATCH_COL)
     return df.select(*columns) if columns else df
-
-
-def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """For an update log with a batch column, each key's values from its latest batch."""
-    latest = F.max_by(F.struct(*values), F.col(BATCH_COL).cast("long"))
-    return updates.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

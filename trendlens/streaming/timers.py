@@ -24,9 +24,17 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from trendlens.functions.event_time import sliding_window_ends
 from trendlens.plans.hot_items import rank_window_counts
 from trendlens.session import ship_package
-from trendlens.streaming.landed import not_future, read_landed_behavior, views_after_watermark, with_event_time_watermark
+from trendlens.streaming.landed import (
+    landing_limits,
+    not_future,
+    read_landed_behavior,
+    still_open,
+    views_after_watermark,
+    with_event_time_watermark,
+    with_landing_limit,
+)
 from trendlens.streaming.runner import run_available
-from trendlens.streaming.sinks import batch_writer, read_sink, write_batch
+from trendlens.streaming.sinks import batch_writer, path_exists, read_sink, write_batch
 
 CANDIDATE_SCHEMA = "window_end_ms long, item_id long, view_count long"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -96,13 +104,16 @@ def hot_items_keyed_timer_stream(
 ) -> DataFrame:
     """Streaming hot items ranked by event-time timers over per-window buffered counts."""
     ship_package(spark)
+    limits = landing_limits(spark, landed_dir, run_dir)
     rows = with_event_time_watermark(not_future(read_landed_behavior(spark, landed_dir)), 0)
-    views = views_after_watermark(rows)
+    views = views_after_watermark(with_landing_limit(rows, limits))
     assigned = views.select(
         F.explode(sliding_window_ends(F.col("ts"), size_s, slide_s, scale=1000)).alias("window_end_ms"),
         F.pmod(F.xxhash64("item_id"), F.lit(buckets)).alias("bucket"),
         "item_id",
+        "closed_until",
     )
+    assigned = assigned.where(still_open(F.col("window_end_ms") / 1000)).drop("closed_until")
     combined = assigned.mapInPandas(_combine_in_task, "window_end_ms long, bucket long, item_id long, n long")
     ranked = combined.groupBy("window_end_ms", "bucket").transformWithStateInPandas(
         WindowTopN(n), CANDIDATE_SCHEMA, "Append", "EventTime"
@@ -120,6 +131,9 @@ def hot_items_keyed_timer_stream(
         batch_writer(sink, finalize),
         extra_conf={"spark.sql.streaming.stateStore.providerClass": _ROCKSDB},
     )
+    if not path_exists(spark, sink):  # no file has landed yet
+        return finalize(spark.createDataFrame([], CANDIDATE_SCHEMA))
+    done = read_sink(spark, sink)
     if flush:
         state = (
             spark.read.format("statestore").option("stateVarName", "counts").load(checkpoint)
@@ -133,5 +147,6 @@ def hot_items_keyed_timer_stream(
             .groupBy("window_end_ms", F.col("e.item_id").alias("item_id"))
             .agg(F.sum("e.view_count").alias("view_count"))
         )
-        write_batch(finalize(open_counts), sink, "flush")
-    return read_sink(spark, sink, ["window_end_ms", "rank", "item_id", "view_count"])
+        write_batch(finalize(open_counts), f"{sink}-open", "flush")
+        done = done.unionByName(read_sink(spark, f"{sink}-open"))
+    return done.select("window_end_ms", "rank", "item_id", "view_count")
