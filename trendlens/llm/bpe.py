@@ -34,8 +34,8 @@ VOCABULARY = "word_bpe_49k.json"
 _WORD_END = "Ā"
 # str.split() also splits at these, but the tokenizer takes them for symbols.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-_CACHED_CHUNKS = 700_000
-_CACHED_PAIRS = 2_000_000
+_CACHED_CHUNKS = 400_000
+_CACHED_PAIRS = 500_000
 
 
 def _byte_characters() -> dict[str, str]:

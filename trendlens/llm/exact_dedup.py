@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.texts import add_text_columns, read_corpus_table, single_spaced, text_bytes
+from trendlens.llm.texts import add_text_columns, read_corpus_table, single_spaced, small_batches, text_bytes
 from trendlens.sources.sinks import materialize
 
 PRIME = 2**31 - 1
@@ -75,15 +75,14 @@ def _describe(texts: list[bytes]):
 
 def _blocks(batches):
     """One row per text and block: what identifies the block's place, and the block."""
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = [
             (fingerprint(t), len(t), start // BLOCK, t[start : start + BLOCK])
             for t in text_bytes(batch.column("text"))
             for start in range(0, max(1, len(t)), BLOCK)
         ]
-        if rows:
-            columns = [pa.array(c, type=t) for c, t in zip(zip(*rows), (pa.binary(), pa.int64(), pa.int64(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["fingerprint", "n_bytes", "block_no", "block"])
+        columns = [pa.array(c, type=t) for c, t in zip(zip(*rows), (pa.binary(), pa.int64(), pa.int64(), pa.binary()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["fingerprint", "n_bytes", "block_no", "block"])
 
 
 def mixed_fingerprints(docs: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ splits at, and a word is a run of other characters.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from trendlens.session import ship_package
 from trendlens.sources.tables import read_table
 
+ROWS_AT_ONCE = 500
 WORD = r"[^\x20\x09-\x0D]+"
 # Runs of white space other than one plain blank: replacing these by a blank gives the
 # same text as replacing every run, with far fewer matches.
@@ -72,16 +75,23 @@ def add_text_columns(rows: DataFrame, compute, columns: str, keep_text: bool = F
     types = [to_arrow_type(f.dataType) for f in added]
 
     def run(batches):
-        for batch in batches:
-            if batch.num_rows:
-                new = compute(text_bytes(batch.column("text")))
-                old = [batch.column(f.name) for f in kept]
-                arrays = old + [pa.array(x, type=t) for x, t in zip(new, types)]
-                yield pa.RecordBatch.from_arrays(arrays, names=names)
+        for batch in small_batches(batches):
+            new = compute(text_bytes(batch.column("text")))
+            old = [batch.column(f.name) for f in kept]
+            arrays = old + [pa.array(x, type=t) for x, t in zip(new, types)]
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return rows.mapInArrow(run, T.StructType(kept + added))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in short batches, so that a Python worker holds the derived values of a
+    few hundred texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """The texts of an Arrow column as UTF-8 bytes; null becomes empty."""
     return column.cast(pa.binary()).fill_null(b"").to_pylist()

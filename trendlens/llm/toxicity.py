@@ -38,7 +38,7 @@ WINDOW = 8
 _QUOTES = re.compile("[\"«»“”„]")
 _MARKS = "\"'`*#_~-([{<>.,:;!?¡«»¿‘’‚“”„…"
 _WORDS = re.compile(r"[^\W\d_]+")
-_REMEMBERED = 400_000
+_REMEMBERED = 250_000
 _DEAD = -1
 
 
