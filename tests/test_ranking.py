@@ -1,12 +1,15 @@
 """Ranks computed through a global sort, for groups spread over many tasks."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from trendlens.operators.ranking import by_count_then_key, rank_all_sorted
 
 
-def test_one_huge_group_spans_tasks_and_ranks_stay_gap_free(spark):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_one_huge_group_spans_tasks_and_ranks_stay_gap_free(spark, reuse):
     spark.conf.set("spark.sql.shuffle.partitions", "5")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
     try:
         # One group holds almost every row, as a hot window would; a few small groups beside it.
         big = spark.range(20_000).select(F.lit(1).alias("g"), F.col("id").alias("item"), (F.col("id") % 7).alias("n"))
@@ -15,6 +18,7 @@ def test_one_huge_group_spans_tasks_and_ranks_stay_gap_free(spark):
         rows = ranked.collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.exchange.reuse", "true")
     by_group = {}
     for r in rows:
         by_group.setdefault(r.g, []).append(r)

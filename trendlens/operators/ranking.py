@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlens.sources.sinks import materialize
+
 
 def _list(v) -> list:
     return [v] if isinstance(v, (str, Column)) else list(v)
@@ -77,6 +79,8 @@ def rank_all_sorted(
     numbered = sorted_rows.withColumn("_part", F.shiftright("_id", pos_bits)).withColumn(
         "_pos", F.col("_id").bitwiseAND(F.lit((1 << pos_bits) - 1))
     )
+    # Written once: counts and rows must come from one and the same sort.
+    numbered = materialize(df.sparkSession, numbered, "numbered-rows")
     spans = numbered.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     along = Window.partitionBy(group).orderBy("_part")
     spans = spans.withColumn(
