@@ -78,3 +78,18 @@ def test_approx_word_counts_never_under(spark, sf001):
     assert all(r.est_count >= r.word_count for r in rows)
     within = sum(r.est_count <= r.word_count + 0.001 * tokens[r.window_end_ms] for r in rows)
     assert within >= 0.99 * len(rows)
+
+
+def test_approx_hot_items_with_a_long_tail(spark):
+    def hot(views):
+        rows = approx.approx_hot_items(spark.createDataFrame(views, "item_id long, behavior string, ts long")).collect()
+        return {(r.window_end_ms, r.rank): (r.item_id, r.est_count) for r in rows}
+
+    tail = [(item, "pv", 100) for item in range(1500)]
+    windows = range(300_000, 3_600_001, 300_000)
+    # More equally viewed items than counters: every window still has three.
+    assert hot(tail) == {(end, rank): (rank - 1, 1) for end in windows for rank in (1, 2, 3)}
+    # Two popular items and 1,500 single views.
+    popular = [(9001, "pv", 100)] * 50 + [(9002, "pv", 100)] * 40
+    best = {1: (9001, 50), 2: (9002, 40), 3: (0, 1)}
+    assert hot(tail + popular) == {(end, rank): best[rank] for end in windows for rank in (1, 2, 3)}

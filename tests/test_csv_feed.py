@@ -2,7 +2,8 @@
 
 import pytest
 
-from trendlens.sources.behavior_csv import classify_csv_lines, lines_of_files
+from trendlens.sources.behavior_csv import classify_csv_lines, read_csv_files_as_lines
+from trendlens.streaming.runner import session_conf
 
 # Made-up feed lines for the test, covering every rejection reason and the odd lines
 # that must still load.
@@ -52,12 +53,16 @@ def test_line(tagged, i):
     assert row.line == line
 
 
-def test_whole_files_split_into_numbered_lines(spark):
-    files = spark.createDataFrame(
-        [("a.csv", "1,2,3,pv,10\n\n1,2,3,pv,11\r\n"), ("b.csv", "1,2,3,pv,12")], "file_path string, value string"
-    )
-    got = sorted(tuple(r) for r in lines_of_files(files).collect())
-    assert got == [("a.csv", 1, "1,2,3,pv,10"), ("a.csv", 2, ""), ("a.csv", 3, "1,2,3,pv,11\r"), ("b.csv", 1, "1,2,3,pv,12")]
+def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
+    # Blank lines, a carriage return and a last line without a newline.
+    texts = {"a.csv": "".join(f"{i},2,3,pv,{i}\r\n\n" for i in range(500)), "b.csv": "1,2,3,pv,12", "c.csv": ""}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    want = sorted((name, i + 1, line) for name, text in texts.items() for i, line in enumerate(text.removesuffix("\n").split("\n")) if text)
+    with session_conf(spark, **{"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"}):
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 3
+        got = sorted(tuple(r) for r in read_csv_files_as_lines(spark, str(tmp_path), base=str(tmp_path)).collect())
+    assert got == want
 
 
 def _write(path, lines, mtime):
@@ -79,8 +84,6 @@ FILES = {
 
 
 def test_raw_files_round_trip(spark, tmp_path):
-    from trendlens.sources.behavior_csv import read_csv_files_as_lines
-
     for i, (name, lines) in enumerate(FILES.items()):
         _write(str(tmp_path / name), lines, 1_700_000_000 + i)
     got = sorted(tuple(r) for r in read_csv_files_as_lines(spark, str(tmp_path), base=str(tmp_path)).collect())

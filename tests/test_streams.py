@@ -215,3 +215,25 @@ def test_keyed_table_ignores_a_replayed_batch(spark, tmp_path):
     for number, changes in ((0, first), (1, second), (1, second)):
         table.merge(changes, number)
     assert {(r.k, r.t, r.n) for r in table.read(spark).collect()} == {("a", 1, 15), (None, None, 1), ("b", 99, 1)}
+
+
+def test_live_text_files_are_counted_by_the_clock(spark, tmp_path):
+    import time
+    from collections import Counter
+
+    texts = ["a b  a\n\nb\r\n", "a\u00a0b a\n", "c a"]
+    landing = tmp_path / "texts"
+    landing.mkdir()
+    began = time.time()
+    for i, text in enumerate(texts[:2]):
+        (landing / f"{i}.txt").write_bytes(text.encode())
+    run = str(tmp_path / "run")
+    jobs.text_folder_word_count_stream(spark, str(landing), run, files_per_batch=1)
+    (landing / "2.txt").write_bytes(texts[2].encode())
+    rows = jobs.text_folder_word_count_stream(spark, str(landing), run).collect()
+    totals = Counter()
+    for r in rows:
+        totals[r.word] += r.word_count
+        assert r.window_end_ms % 5000 == 0 and began * 1000 < r.window_end_ms <= time.time() * 1000 + 5000
+    assert totals == {"a": 4, "b": 2, "": 2, "a\u00a0b": 1, "c": 1}
+    assert len({(r.window_end_ms, r.word) for r in rows}) == len(rows)

@@ -1,10 +1,9 @@
-"""Bounded-memory summaries per window: heavy hitters, distinct counts, frequencies.
+"""Bounded summaries per window: heavy hitters and frequencies.
 
-- ``misra_gries_window_summaries``: a Misra-Gries heavy-hitter summary of at most ``k``
-  counters per window, built per task and merged. An item's estimate is at most its true
-  count and at least its true count minus ``W / (k + 1)``, where ``W`` is the window's
-  total weight (Misra and Gries 1982; mergeability: Agarwal et al., "Mergeable
-  Summaries", 2012).
+- ``heavy_hitter_window_counts`` keeps at most ``k`` counters per pane (the slide-sized
+  piece that windows share) and adds the panes of each window. What a pane leaves out has
+  at most ``P / (k + 1)`` of its ``P`` rows, so an estimate is never above the true count
+  and at most ``W / (k + 1)`` below it, ``W`` being the window's rows.
 - ``count_min_estimates``: a count-min sketch per window (Cormode and Muthukrishnan
   2005) held as ``depth x width`` counters, written as grouped counts; estimates never
   under-count and over-count by at most ``e / width`` of the window's total with
@@ -17,74 +16,23 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlens.session import ship_package
+from trendlens.operators.ranking import by_count_then_key, top_n
+from trendlens.operators.windows import pane_counts, pane_window_ends
 
-SUMMARY_SCHEMA = "window_end_ms long, item_id long, counter long"
 
+def heavy_hitter_window_counts(views: DataFrame, k: int, size: int, slide: int) -> DataFrame:
+    """Estimated views of the most viewed items per window: ``window_end_ms, item_id, est_count``.
 
-def _prune(summary: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Misra-Gries reduction: per window, subtract the (k+1)-th largest counter, keep > 0."""
-    sizes = summary.groupby("window_end_ms")["counter"].transform("size")
-    if not (sizes > k).any():
-        return summary
-    s = summary.sort_values(["window_end_ms", "counter"], ascending=[True, False], kind="stable")
-    pos = s.groupby("window_end_ms").cumcount()
-    cut = s["counter"].where(pos == k).groupby(s["window_end_ms"]).transform("max").fillna(0)
-    s = s.assign(counter=s["counter"] - cut.astype(np.int64))
-    return s[s["counter"] > 0]
-
-
-def _summarize_partition(k: int, size: int, slide: int):
-    offsets = np.arange(1, size // slide + 1, dtype=np.int64) * slide
-
-    def run(batches):
-        summary = pd.DataFrame({"window_end_ms": pd.Series(dtype=np.int64), "item_id": pd.Series(dtype=np.int64), "counter": pd.Series(dtype=np.int64)})
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            ts = pdf["ts"].to_numpy(np.int64)
-            pane = ts - np.mod(ts, slide)
-            counts = pd.DataFrame({"pane": pane, "item_id": pdf["item_id"].to_numpy(np.int64)}).value_counts().reset_index(name="counter")
-            ends = (counts["pane"].to_numpy()[:, None] + offsets[None, :]).ravel() * 1000
-            spread = pd.DataFrame(
-                {
-                    "window_end_ms": ends,
-                    "item_id": np.repeat(counts["item_id"].to_numpy(), len(offsets)),
-                    "counter": np.repeat(counts["counter"].to_numpy(np.int64), len(offsets)),
-                }
-            )
-            merged = pd.concat([summary, spread], ignore_index=True)
-            summary = merged.groupby(["window_end_ms", "item_id"], as_index=False, sort=False)["counter"].sum()
-            summary = _prune(summary, k)
-        yield summary
-
-    return run
-
-
-def misra_gries_window_summaries(views: DataFrame, k: int, size: int, slide: int) -> DataFrame:
-    """Per sliding window, at most ``k`` (item, counter) pairs summarising item views.
-
-    Each task summarises its own rows (``mapInPandas``, memory bounded by ``k`` counters
-    per open window plus one Arrow batch); the task summaries are then merged: counters
-    are summed per (window, item) and the reduction is applied once more per window.
+    ``size`` is a multiple of ``slide``. A pane with fewer than ``k`` items keeps them all,
+    so a window has at least ``min(k, items)`` rows, and at most ``k`` per pane.
     """
-    ship_package(views.sparkSession)
-    partial = views.select("item_id", "ts").mapInPandas(_summarize_partition(k, size, slide), SUMMARY_SCHEMA)
-    merged = partial.groupBy("window_end_ms", "item_id").agg(F.sum("counter").alias("counter"))
-    by_count = Window.partitionBy("window_end_ms").orderBy(F.col("counter").desc(), F.col("item_id").asc())
-    ranked = merged.withColumn("_pos", F.row_number().over(by_count))
-    cut = F.max(F.when(F.col("_pos") == k + 1, F.col("counter"))).over(Window.partitionBy("window_end_ms"))
-    return ranked.withColumn("_cut", F.coalesce(cut, F.lit(0))).select(
-        "window_end_ms",
-        "item_id",
-        F.greatest(F.col("counter") - F.col("_cut"), F.lit(0)).alias("est_count"),
-        "_pos",
-    )
+    panes = pane_counts(views, ["item_id"], slide)
+    kept = top_n(panes, "_pane", by_count_then_key("_n", "item_id"), k)
+    spread = kept.select("item_id", "_n", F.explode(pane_window_ends("_pane", size, slide)).alias("window_end_ms"))
+    return spread.groupBy("window_end_ms", "item_id").agg(F.sum("_n").alias("est_count"))
 
 
 def count_min_width(epsilon: float) -> int:
@@ -96,20 +44,14 @@ def count_min_estimates(
 ) -> DataFrame:
     """Count-min estimates of each (group, item) pair of ``tokens``, one row per pair.
 
-    The sketch of a group is the exact count of each (row ``d``, bucket ``h_d(item)``)
-    cell; an estimate is the smallest of an item's ``depth`` cells. Both the sketch
-    (at most depth x width rows per group) and the pair list are built by aggregation,
-    then joined on (group, row, bucket).
+    The sketch of a group is the count of each (row ``d``, bucket ``h_d(item)``) cell; an
+    estimate is the smallest of an item's ``depth`` cells. Tokens are counted per pair
+    first, so only distinct pairs are spread over the sketch rows.
     """
     width = count_min_width(epsilon)
     rows = F.sequence(F.lit(0), F.lit(depth - 1))
-    with_rows = tokens.select(group, item, F.explode(rows).alias("_d"))
+    pairs = tokens.groupBy(group, item).agg(F.count(F.lit(1)).alias("_n"))
     bucket = F.pmod(F.xxhash64(F.col(item), F.col("_d")), F.lit(width))
-    cells = with_rows.withColumn("_b", bucket)
-    sketch = cells.groupBy(group, "_d", "_b").agg(F.count(F.lit(1)).alias("_c"))
-    pairs = cells.select(group, item, "_d", "_b").distinct()
-    return (
-        pairs.join(sketch, [group, "_d", "_b"])
-        .groupBy(group, item)
-        .agg(F.min("_c").alias("est_count"))
-    )
+    cells = pairs.select(group, item, "_n", F.explode(rows).alias("_d")).withColumn("_b", bucket)
+    cell_count = F.sum("_n").over(Window.partitionBy(group, "_d", "_b"))
+    return cells.withColumn("_c", cell_count).groupBy(group, item).agg(F.min("_c").alias("est_count"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.event_time import epoch_floor
 from trendlens.operators.behavior import page_views
-from trendlens.operators.ranking import top_n
-from trendlens.operators.sketches import count_min_estimates, misra_gries_window_summaries
+from trendlens.operators.ranking import by_count_then_key, top_n
+from trendlens.operators.sketches import count_min_estimates, heavy_hitter_window_counts
 from trendlens.operators.windows import pane_window_ends
 from trendlens.plans.hot_items import SIZE_S, SLIDE_S, TOP_N, item_view_counts
 from trendlens.plans.word_count import window_tokens
@@ -20,15 +20,15 @@ from trendlens.sources.tables import read_table
 def approx_hot_items(
     behavior: DataFrame, epsilon: float = 0.001, n: int = TOP_N, size: int = SIZE_S, slide: int = SLIDE_S
 ) -> DataFrame:
-    """Top ``n`` items per window from Misra-Gries summaries of ``ceil(1/epsilon)`` counters.
+    """Top ``n`` items per window from ``ceil(1/epsilon)`` counters per pane.
 
     Every estimate lies within ``epsilon * W`` below the true count, ``W`` being the
     window's views, so every item above the third count by more than ``2 epsilon W`` is
     returned.
     """
-    k = math.ceil(round(1 / epsilon, 6))
-    summaries = misra_gries_window_summaries(page_views(behavior), k, size, slide)
-    ranked = top_n(summaries, "window_end_ms", [F.col("est_count").desc(), F.col("item_id").asc()], n)
+    k = max(n, math.ceil(round(1 / epsilon, 6)))
+    estimates = heavy_hitter_window_counts(page_views(behavior), k, size, slide)
+    ranked = top_n(estimates, "window_end_ms", by_count_then_key("est_count", "item_id"), n)
     return ranked.select("window_end_ms", "rank", "item_id", "est_count")
 
 
@@ -45,8 +45,7 @@ def approx_distinct_viewers(behavior: DataFrame, size: int = SIZE_S, slide: int
     panes = views.groupBy("item_id", epoch_floor(F.col("ts"), slide).alias("_pane")).agg(
         F.hll_sketch_agg("user_id", lg_k).alias("_sk")
     )
-    parts = int(behavior.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = panes.repartition(parts, "item_id").select(
+    spread = panes.repartition("item_id").select(
         "item_id", "_sk", F.explode(pane_window_ends("_pane", size, slide)).alias("window_end_ms")
     )
     merged = spread.groupBy("item_id", "window_end_ms").agg(F.hll_union_agg("_sk").alias("_sk"))

@@ -1,14 +1,12 @@
 """Learned views of the behaviour feed, built with Spark MLlib.
 
-- ``hot_items_forecast``: predicts an item's views in the hour window that ends one hour
-  later, from its views now, five minutes ago and an hour ago; trained on the earliest
-  windows (``train_share`` of the item-window rows) and reported on the later ones, with
-  the naive forecast (views now) beside it.
-- ``buy_propensity``: scores viewed (user, item, day) pairs by the chance of a purchase
-  of that item by that user later the same day; the labels come from the behaviour rows,
-  and pairs are split by user into training and held-out sets.
-- ``crawler_user_detection``: clusters users by activity profile (volume, view-only
-  share, hours active, night share) and flags the cluster of crawler-like users.
+- ``hot_items_forecast``: an item's views in the coming hour, from its views in the hours
+  that ended now, five minutes ago and an hour ago. ``hot_items_forecast_accuracy`` tells
+  how far off such forecasts are on later views.
+- ``buy_propensity``: for each item a user views on a day, the chance that they buy it later
+  that day, judged at the end of the clock hour of the first view.
+- ``crawler_user_detection``: clusters users by activity profile and flags the busy ones that
+  only view, round the clock. ``hot_items_excluding_crawlers`` ranks items without them.
 
 Features are DataFrame aggregations and windows; models are MLlib estimators, so
 training runs on the executors.
@@ -16,7 +14,7 @@ training runs on the executors.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -26,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.event_time import epoch_floor
-from trendlens.operators.behavior import BEHAVIOR_CODES, PAGE_VIEW
-from trendlens.plans.hot_items import item_view_counts
+from trendlens.operators.behavior import BEHAVIOR_CODES, PAGE_VIEW, is_behavior, page_views
+from trendlens.operators.windows import pane_counts
+from trendlens.plans.hot_items import hot_items, item_view_counts
 from trendlens.sources.sinks import materialize
 from trendlens.sources.tables import read_table
 
@@ -56,93 +55,159 @@ def forecast_frame(counts: DataFrame) -> DataFrame:
     )
 
 
-def hot_items_forecast(behavior: DataFrame, train_share: float = 0.6) -> DataFrame:
-    """Held-out next-hour view forecasts: ``item_id, window_end_ms, view_count,
-    predicted_views, naive_views, next_hour_views``."""
-    spark = behavior.sparkSession
-    # Training iterates over the features many times: write them once and read them back.
-    frame = materialize(spark, forecast_frame(item_view_counts(behavior)), "forecast_features")
-    bounds = frame.agg(
-        F.max("window_end_ms").alias("last"), F.percentile_approx("window_end_ms", train_share, 10_000).alias("split")
-    ).first()
-    last_end, split = bounds["last"], bounds["split"]
-    # Windows whose next hour lies past the data have no true label.
-    usable = frame.where(F.col("window_end_ms") + F.lit(HOUR_MS) <= F.lit(last_end))
-    logs = [F.log1p(c).alias(f"log_{c}") for c in ("view_count", "views_5m_ago", "views_1h_ago")]
-    data = usable.select("*", *logs, F.log1p("next_hour_views").alias("label"))
-    assembler = VectorAssembler(inputCols=["log_view_count", "log_views_5m_ago", "log_views_1h_ago"], outputCol="features")
-    model = Pipeline(stages=[assembler, LinearRegression(maxIter=50, regParam=0.01)]).fit(
-        data.where(F.col("window_end_ms") <= F.lit(split))
-    )
-    scored = model.transform(data.where(F.col("window_end_ms") > F.lit(split)))
-    return scored.select(
-        "item_id",
-        "window_end_ms",
-        "view_count",
-        F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_views"),
-        F.col("view_count").cast("double").alias("naive_views"),
-        "next_hour_views",
+def _forecast_features(behavior: DataFrame) -> DataFrame:
+    """``forecast_frame`` of the views, written once because training reads it many times."""
+    return materialize(behavior.sparkSession, forecast_frame(item_view_counts(behavior)), "forecast_features")
+
+
+def _logs(frame: DataFrame, columns: list[str]) -> DataFrame:
+    return frame.select("*", *[F.log1p(c).alias(f"log_{c}") for c in columns])
+
+
+FORECAST_INPUTS = ["view_count", "views_5m_ago", "views_1h_ago"]
+
+
+def with_forecast(frame: DataFrame, known_until_ms: int) -> DataFrame:
+    """Adds ``predicted_views``, learned only from views before ``known_until_ms``.
+
+    The model learns from the moments whose next hour ends by then. Without any such
+    moment, an item is expected to keep its views of the past hour.
+    """
+    data = _logs(frame, FORECAST_INPUTS)
+    known = data.where(F.col("window_end_ms") + F.lit(HOUR_MS) <= F.lit(known_until_ms))
+    if known.isEmpty():
+        return frame.withColumn("predicted_views", F.col("view_count").cast("double"))
+    assembler = VectorAssembler(inputCols=[f"log_{c}" for c in FORECAST_INPUTS], outputCol="features")
+    regression = LinearRegression(maxIter=50, regParam=0.01, labelCol="label")
+    model = Pipeline(stages=[assembler, regression]).fit(known.withColumn("label", F.log1p("next_hour_views")))
+    predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
+    return model.transform(data).select(*frame.columns, predicted.alias("predicted_views"))
+
+
+def hot_items_forecast(behavior: DataFrame) -> DataFrame:
+    """``item_id, window_end_ms, view_count, predicted_views``: for every item and hour window
+    with views, the views expected in the hour after it. The newest windows are those whose
+    next hour is still to come."""
+    frame = _forecast_features(behavior)
+    last_end = frame.agg(F.max("window_end_ms")).first()[0] or 0
+    # The newest view lies in the last window's first five minutes.
+    forecast = with_forecast(frame, last_end - HOUR_MS)
+    return forecast.select("item_id", "window_end_ms", "view_count", "predicted_views")
+
+
+def view_quantile_moments(behavior: DataFrame, percents: list[int], step: int = 300) -> list[int]:
+    """Per percentage, the first multiple of ``step`` seconds with that share of all views
+    before it. Views are first counted per ``step``, so the running sum is over few rows."""
+    steps = pane_counts(page_views(behavior), [], step)
+    so_far = F.sum("_n").over(Window.orderBy("_pane"))
+    shares = steps.select("_pane", so_far.alias("seen"), F.sum("_n").over(Window.partitionBy()).alias("all"))
+    firsts = [F.min(F.when(F.col("seen") * 100 >= F.col("all") * p, F.col("_pane"))) for p in percents]
+    return [0 if first is None else first + step for first in shares.agg(*firsts).first()]
+
+
+def hot_items_forecast_accuracy(behavior: DataFrame, learn_percent: int = 75, last_percent: int = 99) -> DataFrame:
+    """Per moment after the learning period, how far the forecasts of the next hour are off.
+
+    The model learns from the first ``learn_percent`` of the views. Each row covers the items
+    viewed in the past hour: ``window_end_ms`` (the end of the forecast hour), ``items``,
+    ``actual_views``, and the mean absolute errors ``naive_mae`` (the past hour repeated) and
+    ``model_mae``. The last views, a thin tail, are left out by ``last_percent``.
+    """
+    learned_until, last = view_quantile_moments(behavior, [learn_percent, last_percent])
+    forecast = with_forecast(_forecast_features(behavior), learned_until * 1000)
+    moment = F.col("window_end_ms")
+    tested = forecast.where((moment >= learned_until * 1000) & (moment + F.lit(HOUR_MS) <= last * 1000))
+    return tested.groupBy((moment + F.lit(HOUR_MS)).alias("window_end_ms")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("next_hour_views").alias("actual_views"),
+        F.avg(F.abs(F.col("view_count") - F.col("next_hour_views"))).alias("naive_mae"),
+        F.avg(F.abs(F.col("predicted_views") - F.col("next_hour_views"))).alias("model_mae"),
     )
 
 
+PROPENSITY_INPUTS = ["views", "carts", "favs", "buys", "user_events", "user_buys", "item_views"]
+
+
 def purchase_pairs(behavior: DataFrame) -> DataFrame:
-    """Per viewed (user, item, UTC day): behaviour counts, context and the purchase label."""
-    day = (epoch_floor(F.col("ts"), 86400) / F.lit(86400)).cast("int").alias("day")
-    rows = behavior.where(F.col("behavior").isin(*BEHAVIOR_CODES)).select("user_id", "item_id", day, "behavior", "ts")
-    pair = rows.groupBy("user_id", "item_id", "day").agg(
-        F.count(F.when(F.col("behavior") == PAGE_VIEW, 1)).alias("views"),
-        F.count(F.when(F.col("behavior") == "cart", 1)).alias("carts"),
-        F.count(F.when(F.col("behavior") == "fav", 1)).alias("favs"),
-        F.min(F.when(F.col("behavior") == PAGE_VIEW, F.col("ts"))).alias("first_view"),
-        F.max(F.when(F.col("behavior") == "buy", F.col("ts"))).alias("last_buy"),
-    ).where(F.col("views") > 0)
-    user_day = rows.groupBy("user_id", "day").agg(
-        F.count(F.lit(1)).alias("user_events"), F.approx_count_distinct("item_id").alias("user_items")
-    )
-    item_day = rows.where(F.col("behavior") == PAGE_VIEW).groupBy("item_id", "day").agg(
-        F.count(F.lit(1)).alias("item_views")
-    )
-    return (
-        pair.join(user_day, ["user_id", "day"])
-        .join(item_day, ["item_id", "day"])
-        .withColumn("label", (F.col("last_buy") > F.col("first_view")).cast("double"))
-        .withColumn("view_hour", F.pmod(F.col("first_view"), F.lit(86400)) / F.lit(3600.0))
-        .fillna(0.0, ["label"])
-    )
+    """Per user, item and UTC day with a view: what was known when the clock hour of the first
+    view ended, and ``label``, 1 if the user bought the item later that day.
 
+    Rows are first counted per hour, so the running sums of a busy user or item cover at most
+    24 rows a day.
+    """
+    hour = (epoch_floor(F.col("ts"), 3600) / F.lit(3600)).cast("long").alias("hour")
+    counts = [F.count(F.when(is_behavior(code), 1)).alias(code) for code in BEHAVIOR_CODES]
+    rows = behavior.where(F.col("behavior").isin(*BEHAVIOR_CODES)).select("user_id", "item_id", "behavior", hour)
+    day = F.floor(F.col("hour") / 24).cast("int")
+    hourly = rows.groupBy("user_id", "item_id", "hour").agg(*counts).withColumn("day", day)
 
-def buy_propensity(behavior: DataFrame, holdout_share: float = 0.2) -> DataFrame:
-    """Held-out purchase probabilities: ``user_id, item_id, day, label, probability``."""
-    cols = ["views", "carts", "favs", "user_events", "user_items", "item_views"]
-    pairs = purchase_pairs(behavior)
-    data = materialize(
-        behavior.sparkSession, pairs.select("*", *[F.log1p(c).alias(f"log_{c}") for c in cols]), "purchase_pairs"
-    )
-    held = F.pmod(F.xxhash64("user_id"), F.lit(100)) < F.lit(int(holdout_share * 100))
-    assembler = VectorAssembler(inputCols=[f"log_{c}" for c in cols] + ["view_hour"], outputCol="features")
-    model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=0.01)]).fit(data.where(~held))
-    scored = model.transform(data.where(held))
-    return scored.select(
-        "user_id",
-        "item_id",
-        F.date_from_unix_date("day").alias("day"),
-        "label",
-        vector_to_array("probability")[1].alias("probability"),
+    viewed = F.min(F.when(F.col(PAGE_VIEW) > 0, F.col("hour"))).over(Window.partitionBy("user_id", "item_id", "day"))
+    known = F.col("hour") <= F.col("first_hour")
+    pairs = (
+        hourly.withColumn("first_hour", viewed)
+        .where(F.col("first_hour").isNotNull())
+        .groupBy("user_id", "item_id", "day", "first_hour")
+        .agg(
+            *[F.sum(F.when(known, F.col(c)).otherwise(0)).alias(n) for c, n in zip(BEHAVIOR_CODES, PROPENSITY_INPUTS)],
+            F.max(F.when(~known & (F.col("buy") > 0), 1.0).otherwise(0.0)).alias("label"),
+        )
     )
 
+    def so_far(key: str, **sums: F.Column) -> DataFrame:
+        per_hour = hourly.groupBy(key, "day", "hour").agg(*[F.sum(c).alias(n) for n, c in sums.items()])
+        along = Window.partitionBy(key, "day").orderBy("hour")
+        return per_hour.select(key, F.col("hour").alias("first_hour"), *[F.sum(n).over(along).alias(n) for n in sums])
+
+    events = sum((F.col(c) for c in BEHAVIOR_CODES[1:]), F.col(BEHAVIOR_CODES[0]))
+    users = so_far("user_id", user_events=events, user_buys=F.col("buy"))
+    items = so_far("item_id", item_views=F.col(PAGE_VIEW))
+    return pairs.join(users, ["user_id", "first_hour"]).join(items, ["item_id", "first_hour"])
+
+
+def fit_purchases(pairs: DataFrame) -> PipelineModel:
+    """A logistic regression of ``label`` on the features of ``purchase_pairs``."""
+    inputs = [f"log_{c}" for c in PROPENSITY_INPUTS]
+    assembler = VectorAssembler(inputCols=[*inputs, "hour_of_day"], outputCol="features")
+    return Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=0.001)]).fit(_propensity_features(pairs))
+
+
+def score_purchases(pairs: DataFrame, model: PipelineModel) -> DataFrame:
+    """``pairs`` with ``probability``, the chance of a purchase later that day."""
+    scored = model.transform(_propensity_features(pairs))
+    return scored.select(*pairs.columns, vector_to_array("probability")[1].alias("probability"))
+
+
+def _propensity_features(pairs: DataFrame) -> DataFrame:
+    return _logs(pairs, PROPENSITY_INPUTS).withColumn("hour_of_day", F.pmod(F.col("first_hour"), F.lit(24)))
+
+
+def buy_propensity(behavior: DataFrame) -> DataFrame:
+    """``user_id, item_id, day, probability`` for every item a user viewed on a day."""
+    pairs = materialize(behavior.sparkSession, purchase_pairs(behavior), "purchase_pairs")
+    columns = ["user_id", "item_id", F.date_from_unix_date("day").alias("day"), "probability"]
+    if pairs.isEmpty():
+        return pairs.withColumn("probability", F.lit(0.0)).select(*columns)
+    return score_purchases(pairs, fit_purchases(pairs)).select(*columns)
+
 
 def user_activity_profiles(behavior: DataFrame) -> DataFrame:
-    """Per user: events, view share, distinct hours active, night share, items per event."""
+    """Per user: events, view share, hours active on the busiest day, night share, items per event."""
     hour = (epoch_floor(F.col("ts"), 3600) / F.lit(3600)).cast("long")
     rows = behavior.select("user_id", "item_id", "behavior", hour.alias("hour"))
     per_hour = rows.groupBy("user_id", "hour").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("behavior") == PAGE_VIEW, 1)).alias("pv")
     )
-    profile = per_hour.groupBy("user_id").agg(
+    per_day = per_hour.groupBy("user_id", F.floor(F.col("hour") / 24).alias("day")).agg(
+        F.sum("n").alias("n"),
+        F.sum("pv").alias("pv"),
+        F.count(F.lit(1)).alias("hours"),
+        F.sum(F.when(F.pmod(F.col("hour"), F.lit(24)) < 6, F.col("n")).otherwise(0)).alias("night"),
+    )
+    profile = per_day.groupBy("user_id").agg(
         F.sum("n").alias("events"),
         F.sum("pv").alias("views"),
-        F.count(F.lit(1)).alias("active_hours"),
-        F.sum(F.when(F.pmod(F.col("hour"), F.lit(24)) < 6, F.col("n")).otherwise(0)).alias("night_events"),
+        F.max("hours").alias("active_hours"),
+        F.sum("night").alias("night_events"),
     )
     items = rows.groupBy("user_id").agg(F.approx_count_distinct("item_id").alias("items"))
     return profile.join(items, "user_id").select(
@@ -155,15 +220,25 @@ def user_activity_profiles(behavior: DataFrame) -> DataFrame:
     )
 
 
+# What sets a crawler apart inside the busiest cluster: it does nothing but view, round the clock.
+CRAWLER_VIEW_SHARE = 0.97
+CRAWLER_HOURS = 20
+
+
 def crawler_user_detection(behavior: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Users with their profile, cluster and ``is_crawler`` flag.
 
-    The crawler cluster is the one whose centre has the largest sum of standardised
-    log volume, view share and hours active.
+    Crawlers are looked for in the cluster whose centre has the largest sum of standardised
+    log volume, view share and hours active. Its users are flagged if nearly all their rows are
+    views and they were active in ``CRAWLER_HOURS`` hours of a day, so a feed without crawlers
+    has none flagged.
     """
     profiles = materialize(
         behavior.sparkSession, user_activity_profiles(behavior).withColumn("log_events", F.log1p("events")), "user_profiles"
     )
+    columns = ["user_id", "events", "view_share", "active_hours", "night_share", "items_per_event"]
+    if profiles.isEmpty():
+        return profiles.select(*columns, F.lit(0).alias("cluster"), F.lit(False).alias("is_crawler"))
     feats = ["log_events", "view_share", "active_hours", "night_share", "items_per_event"]
     pipeline = Pipeline(
         stages=[
@@ -173,14 +248,24 @@ def crawler_user_detection(behavior: DataFrame, k: int = 4, seed: int = 7) -> Da
         ]
     )
     model = pipeline.fit(profiles)
-    centers = model.stages[-1].clusterCenters()
-    score = [float(c[0] + c[1] + c[2]) for c in centers]
-    crawler = max(range(len(score)), key=score.__getitem__)
-    out = model.transform(profiles)
-    return out.select(
-        "user_id", "events", "view_share", "active_hours", "night_share", "items_per_event",
-        F.col("cluster").cast("int").alias("cluster"), (F.col("cluster") == F.lit(crawler)).alias("is_crawler"),
+    centers = [float(c[0] + c[1] + c[2]) for c in model.stages[-1].clusterCenters()]
+    busiest = max(range(len(centers)), key=centers.__getitem__)
+    is_crawler = (
+        (F.col("cluster") == busiest)
+        & (F.col("view_share") >= CRAWLER_VIEW_SHARE)
+        & (F.col("active_hours") >= CRAWLER_HOURS)
     )
+    return model.transform(profiles).select(*columns, F.col("cluster").cast("int").alias("cluster"), is_crawler.alias("is_crawler"))
+
+
+def hot_items_excluding_crawlers(behavior: DataFrame) -> DataFrame:
+    """``window_end_ms, rank, item_id, view_count, rank_with_crawlers``: hot items by the views
+    of other users. ``rank_with_crawlers`` is null for items that crawlers' views push out."""
+    crawlers = crawler_user_detection(behavior).where("is_crawler").select("user_id")
+    ranked = hot_items(behavior.join(crawlers, "user_id", "left_anti"))
+    before = hot_items(behavior).select("window_end_ms", "item_id", F.col("rank").alias("rank_with_crawlers"))
+    joined = ranked.join(before, ["window_end_ms", "item_id"], "left")
+    return joined.select("window_end_ms", "rank", "item_id", "view_count", "rank_with_crawlers")
 
 
 def hot_items_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,3 +278,11 @@ def buy_propensity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawler_user_detection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawler_user_detection(read_table(spark, tables_dir, "user_behavior"))
+
+
+def hot_items_forecast_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hot_items_forecast_accuracy(read_table(spark, tables_dir, "user_behavior"))
+
+
+def hot_items_excluding_crawlers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hot_items_excluding_crawlers(read_table(spark, tables_dir, "user_behavior"))

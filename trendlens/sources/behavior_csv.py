@@ -17,10 +17,12 @@ quarantine are two filters of that tagged frame, so together they hold each line
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.schemas import BEHAVIOR_CSV_FIELDS
+from trendlens.sources.sinks import materialize
+from trendlens.sources.text import read_text_files
 
 # A decimal integer literal: optional minus sign and ASCII digits, nothing else.
 _INTEGER = r"\A-?[0-9]+\z"
@@ -68,41 +70,41 @@ def quarantine_csv_lines(lines: DataFrame, line: str = "line", keep: tuple = ("f
     return classify_csv_lines(lines, line).where(F.col("reason").isNotNull()).select(*keep, line, "reason")
 
 
-def lines_of_files(files: DataFrame, path: str = "file_path", text: str = "value") -> DataFrame:
-    """Splits whole-file text rows into ``file_name, line_no, line`` rows.
+def name_below(base: str | None) -> Column:
+    """The path of a row's file relative to ``base``, or its full path."""
+    full = F.col("_metadata.file_path")
+    if not base:
+        return full
+    prefix = base.rstrip("/") + "/"
+    return F.when(F.instr(full, prefix) > 0, F.substring_index(full, prefix, -1)).otherwise(full)
 
-    Line numbers start at 1. The newline that ends the last line does not start another
-    line; a carriage return before a newline stays part of its line.
-    """
-    parts = F.split(F.col(text), "\n", -1)
-    # A file ending with a newline yields one trailing empty piece, which is no line.
-    trimmed = F.when(
-        F.col(text).endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)
-    ).otherwise(parts)
+
+def lines_in_splits(files: DataFrame, base: str | None = None) -> DataFrame:
+    """The lines of a text scan with the file and the split (its first byte) they come from."""
     return files.select(
-        F.col(path).alias("file_name"), F.posexplode(trimmed).alias("_pos", "line")
-    ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+        name_below(base).alias("file_name"), F.col("_metadata.file_block_start").alias("split_start"), F.col("value").alias("line")
+    )
 
 
-def read_csv_files_as_lines(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
-    """Reads raw behaviour CSV files as ``file_name, line_no, line`` rows.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``file_name, line_no, line`` from the rows of ``lines_in_splits``, numbered from 1.
 
-    Each file is read whole (``wholetext``) so line numbers are exact; feed files are a
-    few thousand lines, so a file is a small unit of work. ``file_name`` is the path
-    relative to ``base`` when given, else the full path.
+    Spark cuts a large file into splits that different tasks read. A line's number is its
+    position in its split plus the lines of the file's earlier splits, so no task holds a
+    whole file. The positions are written once: counts and lines must come from one read.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return lines_of_files(_with_file_name(files, base))
+    numbered = materialize(lines.sparkSession, lines.withColumn("_id", F.monotonically_increasing_id()), "file-lines")
+    splits = numbered.groupBy("file_name", "split_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    line_no = F.col("_before") + F.col("_id") - F.col("_first") + F.lit(1)
+    return numbered.join(offsets, ["file_name", "split_start"]).select("file_name", line_no.alias("line_no"), "line")
 
 
-def _with_file_name(files: DataFrame, base: str | None) -> DataFrame:
-    full = F.col("_metadata.file_path")
-    if base:
-        prefix = base.rstrip("/") + "/"
-        name = F.when(
-            F.instr(full, prefix) > 0,
-            F.substring_index(full, prefix, -1),
-        ).otherwise(full)
-    else:
-        name = full
-    return files.select(name.alias("file_path"), "value")
+def read_csv_files_as_lines(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
+    """Reads raw behaviour CSV files as ``file_name, line_no, line`` rows.
+
+    Only newlines end a line; a carriage return before one stays part of the line.
+    ``file_name`` is the path relative to ``base`` when given, else the full path.
+    """
+    return number_lines(lines_in_splits(read_text_files(spark, path), base))

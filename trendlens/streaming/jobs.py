@@ -24,7 +24,7 @@ from trendlens.operators.windows import behavior_counts, sliding_window_counts
 from trendlens.plans.hot_items import leaderboard_reports, rank_window_counts
 from trendlens.plans.word_count import rank_words
 from trendlens.schemas import TEXT_LINES, USER_BEHAVIOR
-from trendlens.sources.behavior_csv import classify_csv_lines, lines_of_files
+from trendlens.sources.behavior_csv import classify_csv_lines, lines_in_splits, number_lines
 from trendlens.streaming.keyed_table import KeyedTable
 from trendlens.streaming.landed import (
     FILES_PER_BATCH,
@@ -296,18 +296,11 @@ def behavior_dedup_merge(
 
 
 def read_csv_file_stream(spark: SparkSession, csv_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Streaming ``file_name, line_no, line`` rows of CSV files landing below ``csv_dir``.
+    """Streaming lines of the CSV files landing below ``csv_dir``, as ``lines_in_splits``.
 
-    Files are read whole, one per micro-batch; ``file_name`` is the path below
-    ``csv_dir``.
+    One file per micro-batch by default; ``file_name`` is the path below ``csv_dir``.
     """
-    files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE).text(
-        csv_dir, wholetext=True, recursiveFileLookup=True
-    )
-    prefix = "file:" + os.path.abspath(csv_dir).rstrip("/") + "/" if "://" not in csv_dir else csv_dir.rstrip("/") + "/"
-    full = F.col("_metadata.file_path")
-    name = F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 20)).otherwise(full)
-    return lines_of_files(files.select(name.alias("file_path"), "value"))
+    return lines_in_splits(read_text_file_stream(spark, csv_dir, files_per_batch), csv_dir)
 
 
 def csv_behavior_stream_load(spark: SparkSession, csv_dir: str, run_dir: str) -> DataFrame:
@@ -317,7 +310,7 @@ def csv_behavior_stream_load(spark: SparkSession, csv_dir: str, run_dir: str) ->
     lines = read_csv_file_stream(spark, csv_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = classify_csv_lines(batch).persist()
+        tagged = classify_csv_lines(number_lines(batch)).persist()
         write_batch(
             tagged.where(F.col("reason").isNull()).select(
                 "file_name", "line_no", "user_id", "item_id", "category_id", "behavior", "ts"
@@ -356,37 +349,54 @@ def hot_items_from_csv_stream(
 # ------------------------------------------------------------------ text-line streams
 
 
+def read_text_file_stream(spark: SparkSession, text_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Streaming ``value`` rows of the plain text files landing below ``text_dir``.
+
+    Only newlines end a line.
+    """
+    stream = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE)
+    return stream.text(text_dir, lineSep="\n", recursiveFileLookup=True)
+
+
 def read_text_line_stream(spark: SparkSession, lines_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming text lines with their arrival time, from Parquet files landing in order."""
     stream = spark.readStream.schema(TEXT_LINES).option("maxFilesPerTrigger", files_per_batch)
     return stream.option("maxFileAge", MAX_FILE_AGE).parquet(lines_dir)
 
 
-def windowed_word_counts_stream_df(spark: SparkSession, lines_dir: str, drop_empty: bool = False) -> DataFrame:
+def windowed_word_counts_stream_df(lines: DataFrame, drop_empty: bool = False) -> DataFrame:
     """Streaming token counts per 5-second arrival window; arrival time is the clock."""
-    lines = read_text_line_stream(spark, lines_dir).withWatermark("arrival_time", "0 seconds")
+    lines = lines.withWatermark("arrival_time", "0 seconds")
     tokens = lines.select("arrival_time", F.explode(split_words("value")).alias("word"))
     if drop_empty:
         tokens = tokens.where(F.col("word") != F.lit(""))
     return tokens.groupBy(F.window("arrival_time", "5 seconds"), "word").agg(F.count(F.lit(1)).alias("word_count"))
 
 
-def windowed_word_count_stream(spark: SparkSession, lines_dir: str, run_dir: str, flush: bool = True) -> DataFrame:
-    counts = windowed_word_counts_stream_df(spark, lines_dir)
+def _word_rows(counts: DataFrame) -> DataFrame:
+    return counts.select(_end_ms().alias("window_end_ms"), "word", "word_count")
 
-    def finalize(df: DataFrame) -> DataFrame:
-        return df.select(_end_ms().alias("window_end_ms"), "word", "word_count")
 
-    return run_closed_windows(spark, counts, finalize, run_dir, flush)
+def windowed_word_count_stream(spark: SparkSession, lines_dir: str, run_dir: str, flush: bool = True) -> DataFrame:
+    counts = windowed_word_counts_stream_df(read_text_line_stream(spark, lines_dir))
+    return run_closed_windows(spark, counts, _word_rows, run_dir, flush)
 
 
-def top_words_per_window_stream(spark: SparkSession, lines_dir: str, run_dir: str, n: int = 10, flush: bool = True) -> DataFrame:
-    counts = windowed_word_counts_stream_df(spark, lines_dir, drop_empty=True)
+def text_folder_word_count_stream(
+    spark: SparkSession, text_dir: str, run_dir: str, flush: bool = True, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Words of live text files per 5-second window of the processing clock.
 
-    def finalize(df: DataFrame) -> DataFrame:
-        return rank_words(df.select(_end_ms().alias("window_end_ms"), "word", "word_count"), n)
+    A line counts in the window in which its micro-batch starts. The checkpoint keeps that
+    moment, so a batch that runs again after a failure counts in the same window.
+    """
+    lines = read_text_file_stream(spark, text_dir, files_per_batch).withColumn("arrival_time", F.current_timestamp())
+    return run_closed_windows(spark, windowed_word_counts_stream_df(lines), _word_rows, run_dir, flush)
 
-    return run_closed_windows(spark, counts, finalize, run_dir, flush)
+
+def top_words_per_window_stream(spark: SparkSession, lines_dir: str, run_dir: str, n: int = 10, flush: bool = True) -> DataFrame:
+    counts = windowed_word_counts_stream_df(read_text_line_stream(spark, lines_dir), drop_empty=True)
+    return run_closed_windows(spark, counts, lambda df: rank_words(_word_rows(df), n), run_dir, flush)
 
 
 def word_count_upsert(spark: SparkSession, lines_dir: str, run_dir: str) -> DataFrame:
