@@ -64,3 +64,12 @@ def test_leaderboard_block_is_exact(spark):
         f"{rule}\n"
     )
     assert got == expected
+
+
+def test_text_files_are_cut_at_newlines_only(spark, tmp_path):
+    from trendlens.sources.text import read_text_files
+
+    (tmp_path / "deep").mkdir()
+    (tmp_path / "deep" / "a.txt").write_bytes("one\r\n\ntwo\rhalf\n".encode())
+    (tmp_path / "b.txt").write_bytes("\x0bthree".encode())
+    assert sorted(r.value for r in read_text_files(spark, str(tmp_path)).collect()) == ["", "\x0bthree", "one\r", "two\rhalf"]

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from trendlens.plans import hot_items as H
-from trendlens.schemas import USER_BEHAVIOR
+from trendlens.schemas import TEXT_LINES, USER_BEHAVIOR
 from trendlens.streaming import jobs
 from tests.test_hot_items import ROWS, T
 
@@ -237,3 +237,64 @@ def test_live_text_files_are_counted_by_the_clock(spark, tmp_path):
         assert r.window_end_ms % 5000 == 0 and began * 1000 < r.window_end_ms <= time.time() * 1000 + 5000
     assert totals == {"a": 4, "b": 2, "": 2, "a\u00a0b": 1, "c": 1}
     assert len({(r.window_end_ms, r.word) for r in rows}) == len(rows)
+
+
+def test_aggregates_of_one_landed_file_by_hand(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    land(landing, 0, T + 10800, ROWS)
+    first, last = (T + 300) * 1000, (T + 3900) * 1000
+    between = range(first + 300_000, last, 300_000)
+
+    categories = jobs.hot_categories_stream(spark, landing, str(tmp_path / "categories"))
+    assert rows_of(categories, ["window_end_ms", "rank", "category_id", "view_count"]) == sorted(
+        [(first, 1, 10, 3), (first, 2, 20, 2), (last, 1, 10, 1)]
+        + [row for end in between for row in ((end, 1, 10, 4), (end, 2, 20, 2))]
+    )
+
+    viewers = jobs.distinct_viewers_stream(spark, landing, str(tmp_path / "viewers"))
+    got = rows_of(viewers.where("item_id in (1, 2)"), ["item_id", "window_end_ms", "view_count", "viewers"])
+    assert got == sorted(
+        [(1, end, 2, 1) for end in (first, *between)] + [(2, end, 2, 2) for end in between] + [(2, first, 1, 1), (2, last, 1, 1)]
+    )
+
+    mix = jobs.behavior_mix_stream(spark, landing, str(tmp_path / "mix"))
+    assert rows_of(mix, ["window_end_ms", "pv", "cart", "fav", "buy", "other", "total"]) == [
+        (first, 5, 1, 1, 1, 0, 8), (first + 300_000, 1, 0, 0, 0, 0, 1)
+    ]
+
+
+def land_lines(folder, seq, lines):
+    """Writes one landed file of ``(channel, value, arrival second)`` lines."""
+    os.makedirs(folder, exist_ok=True)
+    fields = {f.name: [] for f in TEXT_LINES.fields}
+    for channel, value, second in lines:
+        row = {"channel": channel, "value": value, "arrival_time": dt.datetime.fromtimestamp(second, UTC)}
+        for name, column in fields.items():
+            column.append(row[name])
+    path = os.path.join(folder, f"lines-{seq:05d}.parquet")
+    pq.write_table(pa.table(fields), path)
+    os.utime(path, (1_600_000_000 + seq, 1_600_000_000 + seq))
+
+
+def test_word_counts_resume_and_merge(spark, tmp_path):
+    landing, run, merged = (str(tmp_path / name) for name in ("lines", "run", "merged"))
+    cols = ["window_end_ms", "word", "word_count"]
+    land_lines(landing, 0, [("a", "x y x", 1), ("b", "x", 4)])
+    jobs.windowed_word_count_stream(spark, landing, run, flush=False)
+    jobs.word_count_upsert(spark, landing, merged)
+    land_lines(landing, 1, [("a", "y", 4), ("a", "x", 5), ("b", "", 12)])
+    want = [(5000, "x", 3), (5000, "y", 2), (10000, "x", 1), (15000, "", 1)]
+    assert rows_of(jobs.windowed_word_count_stream(spark, landing, run), cols) == want
+    assert rows_of(jobs.word_count_upsert(spark, landing, merged), cols) == want
+
+
+def test_hot_items_from_landed_csv_files(spark, tmp_path):
+    landing = tmp_path / "csv"
+    landing.mkdir()
+    # Made-up feed lines for the test; the last one isn't valid.
+    lines = [f"{user},{item},{category},{code},{ts}" for user, item, category, code, ts in ROWS] + ["1,x,1,pv,5"]
+    (landing / "part-0.csv").write_text("\n".join(lines) + "\n")
+    got = jobs.hot_items_from_csv_stream(spark, str(landing), str(tmp_path / "run"))
+    batch = H.hot_items(spark.createDataFrame([r + (dt.datetime.fromtimestamp(T, UTC),) for r in ROWS], USER_BEHAVIOR))
+    cols = ["window_end_ms", "rank", "item_id", "view_count"]
+    assert rows_of(got, cols) == rows_of(batch, cols)

@@ -16,41 +16,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def kept(df: DataFrame) -> DataFrame:
-    """Rows that are not future-dated."""
-    return df.where(F.col("ts") <= F.unix_seconds("landed_at"))
+def is_future() -> F.Column:
+    return F.col("ts") > F.unix_seconds("landed_at")
 
 
-def batch_frontiers(behavior: DataFrame) -> DataFrame:
-    """``landed_at, rows, future_rows, max_ts, frontier`` per landed batch.
+def with_frontier(rows: DataFrame, behavior: DataFrame) -> DataFrame:
+    """Adds ``frontier`` to ``rows``: the largest kept ``ts`` of the batches that landed before
+    the row's own, null for the first.
 
-    ``frontier`` is the largest ``ts`` of kept rows in batches that landed earlier (null
-    for the first). The running maximum is a window over the per-batch table, one row
-    per landed file.
+    ``behavior`` is the whole feed, as every behaviour advances the frontier; ``rows`` is
+    anything with ``landed_at``. The running maximum is a window over one row per landed file.
     """
-    is_future = F.col("ts") > F.unix_seconds("landed_at")
-    stats = behavior.groupBy("landed_at").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(is_future, 1)).alias("future_rows"),
-        F.max(F.when(~is_future, F.col("ts"))).alias("max_ts"),
-    )
+    batches = behavior.groupBy("landed_at").agg(F.max(F.when(~is_future(), F.col("ts"))).alias("_last"))
     earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    return stats.withColumn("frontier", F.max("max_ts").over(earlier))
+    return rows.join(batches.select("landed_at", F.max("_last").over(earlier).alias("frontier")), "landed_at")
 
 
-def with_batch_watermark(rows: DataFrame, behavior: DataFrame, delay_s: int = 0) -> DataFrame:
-    """Adds ``watermark`` (seconds, null for the first batch) and ``future`` to ``rows``.
-
-    ``behavior`` is the whole feed the watermark is computed from (every behaviour
-    advances it); ``rows`` is any selection of it with ``ts`` and ``landed_at``.
-    """
-    fr = batch_frontiers(behavior).select("landed_at", (F.col("frontier") - F.lit(delay_s)).alias("watermark"))
-    return rows.join(fr, "landed_at", "left").withColumn(
-        "future", F.col("ts") > F.unix_seconds("landed_at")
-    )
-
-
-def counts_in_window(window_end_ms: str = "window_end_ms") -> F.Column:
-    """True when a kept row counts in the window ending at ``window_end_ms``."""
-    wm = F.col("watermark")
-    return (~F.col("future")) & (wm.isNull() | (F.col(window_end_ms) > wm * F.lit(1000)))
+def counts_in_window(delay_s: int = 0, window_end_ms: str = "window_end_ms") -> F.Column:
+    """True when a row with ``future`` and ``frontier`` counts in the window ending there."""
+    watermark = F.col("frontier") - F.lit(delay_s)
+    return ~F.col("future") & (watermark.isNull() | (F.col(window_end_ms) > watermark * F.lit(1000)))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.event_time import epoch_floor, hour_end_ms
 from trendlens.operators.behavior import BEHAVIOR_CODES, EVENT_KEY, PAGE_VIEW, is_valid_behavior
-from trendlens.operators.lateness import batch_frontiers, counts_in_window, with_batch_watermark
+from trendlens.operators.lateness import counts_in_window, is_future, with_frontier
 from trendlens.operators.ranking import top_n
-from trendlens.operators.windows import assign_sliding_windows, assign_tumbling_window, behavior_counts
+from trendlens.operators.windows import assign_tumbling_window, behavior_counts, pane_window_ends
 from trendlens.sources.tables import read_table
 
 
@@ -109,33 +109,33 @@ def category_fill(behavior: DataFrame) -> DataFrame:
 
 def event_time_lateness_profile(behavior: DataFrame) -> DataFrame:
     """Per landed batch: rows, future rows, rows behind the event-time frontier and how far."""
-    stats = batch_frontiers(behavior)
-    behind = (
-        behavior.join(stats.select("landed_at", "frontier"), "landed_at")
-        .where((F.col("ts") <= F.unix_seconds("landed_at")) & (F.col("ts") < F.col("frontier")))
-        .groupBy("landed_at")
-        .agg(F.count(F.lit(1)).alias("behind_rows"), F.max(F.col("frontier") - F.col("ts")).alias("max_behind_s"))
-    )
-    return stats.join(behind, "landed_at", "left").select(
-        "landed_at",
-        "rows",
-        "future_rows",
-        F.coalesce("behind_rows", F.lit(0)).cast("long").alias("behind_rows"),
-        "max_behind_s",
-        "max_ts",
+    seconds = behavior.groupBy("landed_at", "ts").agg(F.count(F.lit(1)).alias("_n"))
+    rows = with_frontier(seconds, behavior).withColumn("_future", is_future())
+    behind = ~F.col("_future") & (F.col("ts") < F.col("frontier"))
+    return rows.groupBy("landed_at").agg(
+        F.sum("_n").alias("rows"),
+        F.sum(F.when(F.col("_future"), F.col("_n")).otherwise(0)).alias("future_rows"),
+        F.sum(F.when(behind, F.col("_n")).otherwise(0)).alias("behind_rows"),
+        F.max(F.when(behind, F.col("frontier") - F.col("ts"))).alias("max_behind_s"),
+        F.max(F.when(~F.col("_future"), F.col("ts"))).alias("max_ts"),
     )
 
 
 def late_impact_per_window(behavior: DataFrame, size: int = 3600, slide: int = 300, delay_s: int = 0) -> DataFrame:
-    """Per sliding window: all views, views the landed-file stream counts, and the loss."""
+    """Per sliding window: all views, views the landed-file stream counts, and the loss.
+
+    Views are counted per landed file and ``slide`` first, so that only these few rows are
+    spread over their windows. ``size`` is a multiple of ``slide``.
+    """
+    pane = epoch_floor("ts", slide).alias("_pane")
     views = behavior.where(F.col("behavior") == PAGE_VIEW)
-    rows = with_batch_watermark(views.select("ts", "landed_at"), behavior, delay_s)
-    windows = assign_sliding_windows(rows, size, slide)
+    counted = views.groupBy("landed_at", pane, is_future().alias("future")).agg(F.count(F.lit(1)).alias("_n"))
+    windows = with_frontier(counted, behavior).withColumn("window_end_ms", F.explode(pane_window_ends("_pane", size, slide)))
     agg = windows.groupBy("window_end_ms").agg(
-        F.count(F.lit(1)).alias("batch_views"),
-        F.count(F.when(counts_in_window(), 1)).alias("stream_views"),
+        F.sum("_n").alias("batch_views"),
+        F.sum(F.when(counts_in_window(delay_s), F.col("_n")).otherwise(0)).alias("stream_views"),
     )
-    return agg.select("window_end_ms", "batch_views", "stream_views", (F.col("batch_views") - F.col("stream_views")).alias("lost"))
+    return agg.select("*", (F.col("batch_views") - F.col("stream_views")).alias("lost"))
 
 
 # ------------------------------------------------------------------ table-level jobs
