@@ -73,3 +73,14 @@ def test_text_files_are_cut_at_newlines_only(spark, tmp_path):
     (tmp_path / "deep" / "a.txt").write_bytes("one\r\n\ntwo\rhalf\n".encode())
     (tmp_path / "b.txt").write_bytes("\x0bthree".encode())
     assert sorted(r.value for r in read_text_files(spark, str(tmp_path)).collect()) == ["", "\x0bthree", "one\r", "two\rhalf"]
+
+
+def test_a_cluster_needs_a_shared_work_folder():
+    from types import SimpleNamespace
+
+    from trendlens.session import work_dir
+
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda name, default: default), sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_dir(session)

@@ -14,8 +14,9 @@ def work_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names a folder every executor can reach, and all stream
-    checkpoints, staged tables and job outputs go below it. When the setting is absent,
-    as in a local session, a fresh folder is made and set, so later calls agree.
+    checkpoints, staged tables and job outputs go below it. When the setting is absent, a
+    local session gets a fresh folder, set so that later calls agree; on a cluster this is an
+    error, as executors couldn't reach such a folder.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -23,6 +24,9 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors can reach")
     made = tempfile.mkdtemp(prefix="trendlens-")
     spark.sparkContext.setCheckpointDir(made)
     spark.conf.set("spark.checkpoint.dir", made)
