@@ -171,6 +171,22 @@ def test_quoted_terms_count_apart():
     assert plain[0] > 0 == plain[2] and quoted[2] > 0 == quoted[0]
 
 
+@pytest.mark.parametrize("text", ["d'grumble", "dumb-grumble", "you...grumble", "we/grumbles", "you,grunble,here", "a zog!", "他是大笨蛋吗"])
+def test_terms_are_found_in_every_run_of_letters(text):
+    # Made-up insults, but for the mild Chinese one.
+    lexicon = toxicity.FuzzyLexicon(["grumble", "zog ", "笨蛋"])
+    assert any(toxicity.context_features(text, lexicon))
+    assert not any(toxicity.context_features("zogs he-tumbles 蛋笨", lexicon))
+
+
+def test_short_and_unspaced_terms_are_learned(spark):
+    # "zog" is a made-up insult.
+    toxic = ["the hill/zog is green", "他是大笨蛋吗", "笨蛋走开", "你个笨蛋"]
+    clean = ["the hill/zogs is green", "他是大好人吗", "鸡蛋走开", "你个好人"]
+    rows = [(text, int(text in toxic)) for text in toxic + clean] * 40
+    assert {"zog ", "笨蛋"} <= set(toxicity.learn_terms(spark.createDataFrame(rows, "text string, label int")))
+
+
 def test_toxicity_is_learned_from_labels(docs, labels):
     # "zorgle" is a made-up insult; every text labelled toxic contains it.
     marked = docs.withColumn("text", F.when(F.col("doc_id") % 7 == 0, F.concat("text", F.lit(" zorgle zorgling"))).otherwise(F.col("text")))

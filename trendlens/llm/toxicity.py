@@ -4,7 +4,9 @@ The lexicon is learned from labelled texts: word beginnings found in toxic texts
 often than chance allows. It is kept as a trie, and a Levenshtein automaton walks along it
 with each word of a text, so that terms with a wrong, missing or extra letter are found,
 too. The states that this product reaches are built once and remembered, so most words are
-dismissed after a few letters.
+dismissed after a few letters. A word is a run of letters, whatever stands around it; in
+scripts written without blanks, a term may begin at any letter. Terms of fewer than four
+letters must be the whole word.
 
 A term's weight depends on its context: other terms within a few words add to it, and a
 term between quotation marks counts as quoted. A logistic regression over these counts,
@@ -31,17 +33,49 @@ MAX_TERMS = 5_000
 # Evidence, as a log likelihood ratio, that a term is more frequent in toxic texts.
 MIN_EVIDENCE = 14.0
 MIN_TOXIC_SHARE = 0.8
+# Letters of a word beginning; shorter words are terms only as a whole.
 SHORTEST, LONGEST = 4, 14
 # Terms of at least this many letters may be misspelled by one letter.
 FUZZY_LETTERS = 5
 WINDOW = 8
 _QUOTES = re.compile("[\"«»“”„]")
-_MARKS = "\"'`*#_~-([{<>.,:;!?¡«»¿‘’‚“”„…"
 _WORDS = re.compile(r"[^\W\d_]+")
+# Letters of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no blanks between words.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
+# Places where a term may begin.
+_STARTS = re.compile(rf"(?=[{_UNSPACED}])[^\W\d_]|(?:(?![{_UNSPACED}])[^\W\d_])+")
+_END = " "  # closes a word, so that a term can ask for the whole of it
 _REMEMBERED = 250_000
 _DEAD = -1
 
 
+def term_places(text: str) -> list[tuple[int, str]]:
+    """Where terms may begin in ``text``, each with the letters from there to the word's end.
+
+    In scripts without blanks these are the next letters, at most ``LONGEST``.
+    """
+    if not _HAS_UNSPACED.search(text):
+        return [(m.start(), m.group() + _END) for m in _WORDS.finditer(text)]
+    places = []
+    for run in _WORDS.finditer(text):
+        for start in _STARTS.finditer(run.group()):
+            if _HAS_UNSPACED.match(start.group()):
+                places.append((run.start() + start.start(), run.group()[start.start() : start.start() + LONGEST]))
+            else:
+                places.append((run.start() + start.start(), start.group() + _END))
+    return places
+
+
+def word_beginnings(word: str) -> list[str]:
+    """The terms that a word from ``term_places`` may show."""
+    if not word.endswith(_END):
+        return [word[:n] for n in range(1, len(word) + 1)]
+    if len(word) <= SHORTEST:
+        return [word]
+    return [word[:n] for n in range(SHORTEST, min(len(word) - 1, LONGEST) + 1)]
+
+
 class FuzzyLexicon:
     """Finds words that begin with a term, or with one misspelled by a letter."""
 
@@ -62,7 +96,7 @@ class FuzzyLexicon:
         self._moves: dict[tuple[int, str], int] = {}
         self._start = self._state({0: 0})
         self._clean: set[str] = set()
-        self.found: dict[str, int] = {}
+        self._found: set[str] = set()
 
     def _state(self, nodes: dict[int, int]) -> int:
         """Number of the state that holds these trie nodes with their fewest errors, and those
@@ -105,19 +139,16 @@ class FuzzyLexicon:
                     break
         return best
 
-    def matches(self, words: list[str]) -> dict[str, int]:
-        """The words among ``words`` that match, with their misspelled letters."""
-        distinct = set(words)
-        for word in distinct - self._clean - self.found.keys():
-            errors = self.errors(word if word[0].isalpha() else word.lstrip(_MARKS))
-            if errors is None:
-                self._clean.add(word)
-            else:
-                self.found[word] = errors
-        matched = {w: self.found[w] for w in distinct & self.found.keys()}
-        if len(self._clean) + len(self.found) > _REMEMBERED:
+    def any_match(self, tokens: list[str]) -> bool:
+        """Whether a term begins anywhere in ``tokens``, each of which is looked at once."""
+        distinct = set(tokens)
+        for token in distinct - self._clean - self._found:
+            matched = any(self.errors(word) is not None for _, word in term_places(token))
+            (self._found if matched else self._clean).add(token)
+        matched = not distinct.isdisjoint(self._found)
+        if len(self._clean) + len(self._found) > _REMEMBERED:
             self._clean.clear()
-            self.found.clear()
+            self._found.clear()
         return matched
 
     def __reduce__(self):
@@ -132,19 +163,21 @@ class FuzzyLexicon:
 def context_features(text: str, lexicon: FuzzyLexicon) -> list[float]:
     """Counts that tell abuse from other texts: exact and misspelled terms, quoted terms, the
     densest window of terms, and terms per word."""
-    words = text.lower().split()
-    matched = lexicon.matches(words)
-    if not matched:
+    text = text.lower()
+    if not lexicon.any_match(text.split()):
         return [0.0] * 5
-    places = [i for i, w in enumerate(words) if w in matched]
+    starts, words = zip(*term_places(text))
+    errors = {w: lexicon.errors(w) for w in set(words)}
+    places = [i for i, w in enumerate(words) if errors[w] is not None]
+    edges = [0] * WINDOW + [*starts] + [len(text)] * (WINDOW + 1)
     exact = quoted = misspelled = densest = 0
     last = 0
     for first, place in enumerate(places):
-        around = words[max(0, place - WINDOW) : place + 1], words[place : place + WINDOW + 1]
-        in_quotes = all(any(map(_QUOTES.search, side)) for side in around)
+        here = place + WINDOW
+        in_quotes = bool(_QUOTES.search(text, edges[place], edges[here]) and _QUOTES.search(text, edges[here], edges[here + WINDOW + 1]))
         quoted += in_quotes
-        exact += not in_quotes and not matched[words[place]]
-        misspelled += not in_quotes and matched[words[place]]
+        exact += not in_quotes and not errors[words[place]]
+        misspelled += not in_quotes and errors[words[place]]
         while last < len(places) and places[last] <= place + WINDOW:
             last += 1
         densest = max(densest, last - first)
@@ -162,8 +195,8 @@ def learn_terms(sample: DataFrame) -> list[str]:
         toxic, other = Counter(), Counter()
         for batch in batches:
             for text, label in zip(text_bytes(batch.column("text")), batch.column("label").to_pylist()):
-                words = set(_WORDS.findall(text.decode("utf-8", "replace").lower()))
-                starts = {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
+                words = {word for _, word in term_places(text.decode("utf-8", "replace").lower())}
+                starts = {start for word in words for start in word_beginnings(word)}
                 (toxic if label else other).update(starts)
         terms = list(toxic | other)
         columns = [pa.array(terms, pa.string())] + [pa.array([c[t] for t in terms], pa.int64()) for c in (toxic, other)]
@@ -189,7 +222,7 @@ def learn_terms(sample: DataFrame) -> list[str]:
         longer[term[:-1]] = max(n, longer.get(term[:-1], 0))
     chosen: set[str] = set()
     for term in sorted(toxic, key=lambda t: (len(t), t)):
-        if longer.get(term, 0) < 0.8 * toxic[term] and not any(term[:n] in chosen for n in range(SHORTEST, len(term))):
+        if longer.get(term, 0) < 0.8 * toxic[term] and not any(term[:n] in chosen for n in range(1, len(term))):
             chosen.add(term)
     return sorted(chosen)
 
