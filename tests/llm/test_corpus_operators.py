@@ -254,6 +254,12 @@ def test_repeated_windows_equal_brute_force():
         assert quality_rules.repeated_window_words(words) == len(marked)
 
 
+def test_every_measure_can_reject_texts_that_pass_the_fixed_rules():
+    highest = {"repeated_word_share": quality_rules.MAX_REPEATED_PERCENT / 100, "symbols_per_word": np.inf, "chars_per_word": np.inf}
+    for measure, least_distance in quality_rules.MEASURES.items():
+        assert quality_rules.REACH * least_distance < highest.get(measure, 1), measure
+
+
 def test_rules_reject_the_odd_one_out(docs):
     noisy = docs.where("doc_id = 5").withColumn("text", F.regexp_replace("text", " ", "### ")).withColumn("doc_id", F.lit(900).cast("long"))
     got = {r.doc_id: r for r in quality_rules.quality_verdicts(docs.unionByName(noisy)).collect()}

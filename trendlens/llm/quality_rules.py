@@ -1,6 +1,6 @@
 """Quality rules whose thresholds adapt to each language and source.
 
-A few measures of every text (symbols, repeated lines and words, word length, capitals) are
+A few measures of every text (symbols, repeated lines, doubled words, word length, capitals) are
 summarised per language and source in quantile sketches that merge. A document is rejected
 when a measure lies far outside the usual range of its own group: beyond the quartiles by
 several times their distance. Groups with few documents use the merged sketch of their
@@ -32,7 +32,6 @@ REACH = 4.0
 MEASURES = {
     "symbols_per_word": 0.03,
     "repeated_line_share": 0.1,
-    "repeated_word_share": 0.1,
     "doubled_word_share": 0.05,
     "chars_per_word": 0.5,
     "capital_share": 0.05,
@@ -148,7 +147,6 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
             failed.alias("base_failed"),
             _share("n_symbols", "n_words").alias("symbols_per_word"),
             _share("n_dup_lines", "n_lines").alias("repeated_line_share"),
-            _share("n_repeat_words", "n_words").alias("repeated_word_share"),
             _share("n_doubled", "n_words").alias("doubled_word_share"),
             _share("word_chars", "n_words").alias("chars_per_word"),
             _share("n_capitals", "word_chars").alias("capital_share"),
