@@ -83,27 +83,33 @@ def pane_counts(df: DataFrame, keys: Sequence[str], slide: int, ts: str = "ts")
     )
 
 
-def segment_window_counts(
-    panes: DataFrame, keys: Sequence[str], size: int, slide: int, count_col: str = "view_count", scale: int = 1000
+def window_count_stretches(
+    panes: DataFrame, keys: Sequence[str], size: int, slide: int, block: int | None = None
 ) -> DataFrame:
-    """Per key and window, the count, generated from constant-count segments.
+    """Per key, the stretches of windows with a constant count: ``keys..., _e, _next, _count``.
 
     As a window slides, a key's count changes only where a pane enters (the window
     ending one slide after the pane starts) or leaves (``size`` later). Each pane adds
     those two change points; a running sum over a key's change points gives the count
-    of every stretch of windows between two of them, and each stretch is expanded to
-    its windows. Every (key, window) row is generated once, with no aggregation over
-    the (key-panes x windows) rows a pane spread would create.
+    of the windows that end from ``_e`` up to, but not at, ``_next``.
 
     The pane counts are hash-partitioned on the keys (at most one row per key and pane,
     so small and free of skew); the change-point sum and the running sum then need no
-    further shuffle. ``_pane`` is in the unit of ``size`` and ``slide``; ``scale``
-    turns that unit into the milliseconds of ``window_end_ms``.
+    further shuffle.
+
+    A key that occurs in nearly every pane of a long feed still puts all of them into one
+    task. With ``block``, a multiple of ``slide``, window ends are cut into blocks of that length,
+    which join the key: each block gets the panes that reach into it, and its stretches end with it.
     """
     keys = _keys(keys)
+    enters, leaves = F.col("_pane") + F.lit(slide), F.col("_pane") + F.lit(size + slide)
+    if block:
+        blocks = F.sequence(epoch_floor(enters, block), epoch_floor(leaves - F.lit(slide), block), F.lit(block).cast("long"))
+        panes = panes.select("*", F.explode(blocks).alias("_block"))
+        enters, leaves = F.greatest(enters, "_block"), F.least(leaves, F.col("_block") + F.lit(block))
+        keys = [*keys, "_block"]
     changes = F.array(
-        F.struct((F.col("_pane") + F.lit(slide)).alias("e"), F.col("_n").alias("d")),
-        F.struct((F.col("_pane") + F.lit(size + slide)).alias("e"), (-F.col("_n")).alias("d")),
+        F.struct(enters.alias("e"), F.col("_n").alias("d")), F.struct(leaves.alias("e"), (-F.col("_n")).alias("d"))
     )
     points = (
         panes.repartition(*keys)
@@ -112,16 +118,41 @@ def segment_window_counts(
         .agg(F.sum("_c.d").alias("_d"))
     )
     along = Window.partitionBy(*keys).orderBy("_e")
-    stretches = points.select(
+    return points.select(
         *keys,
         "_e",
-        F.sum("_d").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_count"),
         F.lead("_e").over(along).alias("_next"),
+        F.sum("_d").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_count"),
     ).where(F.col("_count") > 0)
+
+
+def expand_stretches(
+    stretches: DataFrame, keys: Sequence[str], slide: int, count_col: str = "view_count", scale: int = 1000
+) -> DataFrame:
+    """One row per key and window of ``window_count_stretches``."""
     ends = F.sequence(
         F.col("_e") * F.lit(scale), (F.col("_next") - F.lit(slide)) * F.lit(scale), F.lit(slide * scale).cast("long")
     )
-    return stretches.select(*keys, F.explode(ends).alias("window_end_ms"), F.col("_count").alias(count_col))
+    return stretches.select(*_keys(keys), F.explode(ends).alias("window_end_ms"), F.col("_count").alias(count_col))
+
+
+def segment_window_counts(
+    panes: DataFrame,
+    keys: Sequence[str],
+    size: int,
+    slide: int,
+    count_col: str = "view_count",
+    scale: int = 1000,
+    block: int | None = None,
+) -> DataFrame:
+    """Per key and window, the count, generated from constant-count stretches.
+
+    Every (key, window) row is generated once, with no aggregation over the (key-panes x
+    windows) rows a pane spread would create. ``_pane`` is in the unit of ``size`` and
+    ``slide``; ``scale`` turns that unit into the milliseconds of ``window_end_ms``. ``block``
+    spreads frequent keys over tasks, see ``window_count_stretches``.
+    """
+    return expand_stretches(window_count_stretches(panes, keys, size, slide, block), keys, slide, count_col, scale)
 
 
 def pane_window_ends(pane: str, size: int, slide: int) -> Column:

@@ -23,10 +23,10 @@ from trendlens.operators.behavior import (
     filter_behavior,
     page_views,
 )
+from trendlens.operators.leaders import top_window_counts
 from trendlens.operators.ranking import by_count_then_key, rank_all_sorted, top_n
 from trendlens.operators.windows import (
     pane_counts,
-    segment_window_counts,
     sliding_window_counts,
     sliding_window_distinct,
 )
@@ -185,16 +185,14 @@ def hot_items_multi_horizon(
 ) -> DataFrame:
     """Top ``n`` items at several window lengths, all refreshed every ``slide`` seconds.
 
-    All horizons are built from one table of per-item, per-slide view counts, turned
-    into constant-count stretches of windows per item (``segment_window_counts``), so a
-    day-long horizon generates one row per (item, window) instead of (views x 288).
+    All horizons are built from one written table of per-item, per-slide view counts. Items
+    that can't lead in any window of a long horizon are never spread over its windows.
     """
-    views = page_views(behavior)
-    panes = pane_counts(views, ["item_id"], slide)
+    panes = materialize(behavior.sparkSession, pane_counts(page_views(behavior), ["item_id"], slide), "pane-counts")
     out = None
     for name, size in horizons:
-        counts = segment_window_counts(panes, ["item_id"], size, slide)
-        ranked = rank_window_counts(counts, n).select(F.lit(name).alias("horizon"), "*")
+        ranked = top_window_counts(panes, "item_id", size, slide, n)
+        ranked = ranked.select(F.lit(name).alias("horizon"), "window_end_ms", "rank", "item_id", "view_count")
         out = ranked if out is None else out.unionByName(ranked)
     return out
 

@@ -73,18 +73,19 @@ def top_words_per_window(lines: DataFrame, n: int = TOP_WORDS) -> DataFrame:
 
 
 def trending_words_sliding(
-    lines: DataFrame, size_ms: int = 60_000, slide_ms: int = 5000, n: int = TOP_WORDS
+    lines: DataFrame, size_ms: int = 60_000, slide_ms: int = 5000, n: int = TOP_WORDS, block_ms: int = 1_800_000
 ) -> DataFrame:
     """Top ``n`` non-empty words of each ``size_ms`` arrival window sliding by ``slide_ms``.
 
     Words are first counted per slide-sized pane; a word's pane counts then become
     stretches of windows with a constant count (``segment_window_counts``), so one row
-    is generated per (word, window) rather than per token and window.
+    is generated per (word, window) rather than per token and window. Common words occur all
+    the time, so each ``block_ms`` of windows is worked out on its own.
     """
     panes = windowed_word_count(lines, slide_ms, drop_empty=True).select(
         "word", (F.col("window_end_ms") - F.lit(slide_ms)).alias("_pane"), F.col("word_count").alias("_n")
     )
-    counts = segment_window_counts(panes, ["word"], size_ms, slide_ms, "word_count", scale=1)
+    counts = segment_window_counts(panes, ["word"], size_ms, slide_ms, "word_count", scale=1, block=block_ms)
     return rank_words(counts, n)
 
 
@@ -143,6 +144,22 @@ def text_line_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """``channel, value, arrival_time`` of the lines whose hash occurs more than once on a channel.
+
+    Only hashes are counted and shuffled for this; lines that are sent once, nearly all of them
+    in a clean feed, stay where they are. Different lines can share a hash, so this
+    nominates repeated lines and doesn't confirm them.
+    """
+    spark = lines.sparkSession
+    digest = F.xxhash64("channel", "value")
+    counts = lines.select(digest.alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = materialize(spark, counts.where(F.col("_n") > 1).select("_hash"), "repeated-hashes")
+    # Spark knows a written table's size: it sends a small one to the lines, and filters the lines
+    # by a summary of a large one before it shuffles them.
+    return lines.select("channel", "value", "arrival_time", digest.alias("_hash")).join(repeated, "_hash", "left_semi").drop("_hash")
+
+
 def repeated_line_audit(lines: DataFrame, bucket_us: int = 60_000_000) -> DataFrame:
     """Lines sent more than once on one channel, with copies, smallest gap and time span.
 
@@ -152,7 +169,7 @@ def repeated_line_audit(lines: DataFrame, bucket_us: int = 60_000_000) -> DataFr
     ordered over the few buckets of a line.
     """
     us = F.unix_micros("arrival_time")
-    rows = lines.select("channel", "value", us.alias("_us"), epoch_floor(us, bucket_us).alias("_b"))
+    rows = repeated_lines(lines).select("channel", "value", us.alias("_us"), epoch_floor(us, bucket_us).alias("_b"))
     inner = Window.partitionBy("channel", "value", "_b").orderBy("_us")
     gaps = rows.withColumn("_gap", F.col("_us") - F.lag("_us").over(inner))
     buckets = gaps.groupBy("channel", "value", "_b").agg(
