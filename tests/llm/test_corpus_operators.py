@@ -168,7 +168,24 @@ def test_quoted_terms_count_apart():
     lexicon = toxicity.FuzzyLexicon(["grumble"])
     plain = toxicity.context_features("you grumble here", lexicon)
     quoted = toxicity.context_features('they wrote "you grumble here" once', lexicon)
-    assert plain[0] > 0 == plain[2] and quoted[2] > 0 == quoted[0]
+    assert plain[0] > 0 == plain[2] and quoted[2] > 0 and quoted[0] == plain[0]
+
+
+@pytest.mark.parametrize(
+    "text, quoted",
+    [
+        ('he said "hi" then you grumble and she said "bye"', False),
+        ('he said "hi then you grumble and left', False),
+        ("don't say you grumble, it's rude", False),
+        ("they wrote 'you grumble here' once", True),
+        ("er schrieb „you grumble“ und ging", True),
+        ('"one" two «you grumble» three', True),
+    ],
+)
+def test_only_terms_inside_a_quotation_are_quoted(text, quoted):
+    # "grumble" stands for an insult.
+    features = toxicity.context_features(text, toxicity.FuzzyLexicon(["grumble"]))
+    assert features[0] > 0 and (features[2] > 0) == quoted
 
 
 @pytest.mark.parametrize("text", ["d'grumble", "dumb-grumble", "you...grumble", "we/grumbles", "you,grunble,here", "a zog!", "他是大笨蛋吗"])

@@ -8,9 +8,10 @@ dismissed after a few letters. A word is a run of letters, whatever stands aroun
 scripts written without blanks, a term may begin at any letter. Terms of fewer than four
 letters must be the whole word.
 
-A term's weight depends on its context: other terms within a few words add to it, and a
-term between quotation marks counts as quoted. A logistic regression over these counts,
-fitted to the labelled sample, gives the score.
+A term's weight depends on its context: other terms within a few words add to it, and terms
+inside a quotation, from its opening to its closing mark, are also counted apart. A logistic
+regression over these counts, fitted to the labelled sample, gives the score; as long as no
+labelled text quotes a term, a quoted one weighs as much as any other.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ from trendlens.llm.texts import add_text_columns, id_remainder, labelled_sample,
 
 SAMPLE_ROWS = 20_000
 THRESHOLD = 0.3
-MAX_TERMS = 5_000
 # Evidence, as a log likelihood ratio, that a term is more frequent in toxic texts.
 MIN_EVIDENCE = 14.0
 MIN_TOXIC_SHARE = 0.8
@@ -38,7 +38,10 @@ SHORTEST, LONGEST = 4, 14
 # Terms of at least this many letters may be misspelled by one letter.
 FUZZY_LETTERS = 5
 WINDOW = 8
-_QUOTES = re.compile("[\"«»“”„]")
+# Quotations within a line. Marks that open and close alike must stand at the edges of words.
+_QUOTED = re.compile(
+    r"""(?<!\w)(["'])(?=\S)[^\n]*?(?<=\S)\1(?!\w)|“[^”\n]*”|„[^“”\n]*[“”]|‘[^\n]*?’(?!\w)|«[^»\n]*»|»[^«\n]*«|「[^」\n]*」|『[^』\n]*』"""
+)
 _WORDS = re.compile(r"[^\W\d_]+")
 # Letters of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no blanks between words.
 _UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
@@ -161,7 +164,7 @@ class FuzzyLexicon:
 
 
 def context_features(text: str, lexicon: FuzzyLexicon) -> list[float]:
-    """Counts that tell abuse from other texts: exact and misspelled terms, quoted terms, the
+    """Counts that tell abuse from other texts: exact and misspelled terms, those quoted, the
     densest window of terms, and terms per word."""
     text = text.lower()
     if not lexicon.any_match(text.split()):
@@ -169,15 +172,14 @@ def context_features(text: str, lexicon: FuzzyLexicon) -> list[float]:
     starts, words = zip(*term_places(text))
     errors = {w: lexicon.errors(w) for w in set(words)}
     places = [i for i, w in enumerate(words) if errors[w] is not None]
-    edges = [0] * WINDOW + [*starts] + [len(text)] * (WINDOW + 1)
-    exact = quoted = misspelled = densest = 0
-    last = 0
+    quotations = [m.span() for m in _QUOTED.finditer(text)]
+    misspelled = sum(errors[words[place]] for place in places)
+    exact = len(places) - misspelled
+    quoted = densest = last = at = 0
     for first, place in enumerate(places):
-        here = place + WINDOW
-        in_quotes = bool(_QUOTES.search(text, edges[place], edges[here]) and _QUOTES.search(text, edges[here], edges[here + WINDOW + 1]))
-        quoted += in_quotes
-        exact += not in_quotes and not errors[words[place]]
-        misspelled += not in_quotes and errors[words[place]]
+        while at < len(quotations) and quotations[at][1] <= starts[place]:
+            at += 1
+        quoted += at < len(quotations) and quotations[at][0] < starts[place]
         while last < len(places) and places[last] <= place + WINDOW:
             last += 1
         densest = max(densest, last - first)
@@ -185,7 +187,7 @@ def context_features(text: str, lexicon: FuzzyLexicon) -> list[float]:
 
 
 def learn_terms(sample: DataFrame) -> list[str]:
-    """Word beginnings typical of the toxic texts among ``text, label``.
+    """Word beginnings typical of the toxic texts among ``text, label``, a sample of bounded size.
 
     A beginning is left out if a shorter one serves, or if one more letter belongs to nearly
     all its words, so that a family of words is listed by what its words share.
@@ -213,8 +215,6 @@ def learn_terms(sample: DataFrame) -> list[str]:
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         .where((share >= MIN_TOXIC_SHARE) & (F.col("toxic") * F.log(share / rate) + clean >= MIN_EVIDENCE))
-        .orderBy(F.desc("toxic"), "term")
-        .limit(MAX_TERMS)
     )
     toxic = {r.term: r.toxic for r in counts.collect()}
     longer: dict[str, int] = {}

@@ -25,7 +25,7 @@ import zlib
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -198,17 +198,22 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
     ``path`` of each. Of pages with equal html the first by id is stored in full."""
     ship_package(pages.sparkSession)
     payload = F.coalesce("html", F.lit(""))
-    rows = pages.select("page_id", "url", payload.alias("html"), F.monotonically_increasing_id().alias("row"))
+    rows = pages.select("page_id", "url", payload.alias("html"))
     rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary")))
-    first = F.min(F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "row")).alias("first")
-    groups = rows.groupBy("digest").agg(first, F.count("*").alias("n")).where("n > 1").drop("n")
-    marked = rows.join(groups, "digest", "left").select(
-        "page_id",
-        "url",
-        "html",
-        F.coalesce(F.col("row") != F.col("first.row"), F.lit(False)).alias("revisit"),
-        F.col("first.page_id").alias("refers_to"),
-    )
+    by_id = rows.groupBy("digest", "page_id").agg(F.count("*").alias("n"))
+    first = F.min(F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "n")).alias("first")
+    groups = by_id.groupBy("digest").agg(first, F.sum("n").alias("n")).where("n > 1").drop("n")
+    # Read from a table of their own, they leave Spark free to split the pages of a large group.
+    groups = materialize(pages.sparkSession, groups, "shared-payloads")
+    later = F.coalesce(~F.col("page_id").eqNullSafe(F.col("first.page_id")), F.lit(False))
+    shared = F.col("first").isNotNull()
+    marked = rows.join(groups, "digest", "left").withColumn("revisit", shared & later)
+    if not groups.where("first.n > 1").isEmpty():
+        # Rows that repeat the first id as well: one of them is the response.
+        same = shared & ~later & (F.col("first.n") > 1)
+        number = F.row_number().over(Window.partitionBy("digest").orderBy("url"))
+        marked = marked.where(~same).union(marked.where(same).withColumn("revisit", number > 1))
+    marked = marked.select("page_id", "url", "html", "revisit", F.col("first.page_id").alias("refers_to"))
 
     def write(batches):
         paths, records, size = [], [], 0
