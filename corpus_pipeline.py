@@ -16,7 +16,11 @@ from trendlens.sources.sinks import materialize
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the documents that score below the toxicity threshold, learned from ``labels``."""
+    """Keeps the documents that score below the toxicity threshold, learned from ``labels``.
+
+    Null and empty texts have no toxic terms and stay. Repeated rows share their score, so all
+    of them stay or go. An empty table stays empty.
+    """
     model = toxicity.learn_toxicity(docs, read_corpus_table(spark, tables_dir, "labels"))
     score = unused_name(docs, "score")
     scored = toxicity.score_toxicity(docs, model, score, keep_text=True)
@@ -30,7 +34,11 @@ def _numbered(spark: SparkSession, docs: DataFrame, number: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each text, the one with the smallest id."""
+    """Keeps one document of each text, the one with the smallest id.
+
+    Null, empty and blank texts are copies of each other only if their white space is alike. A null
+    id comes after all others, and of repeated rows one stays. An empty table stays empty.
+    """
     number = unused_name(docs, "row_number")
     numbered = _numbered(spark, docs, number)
     copies = exact_dedup.exact_duplicates(numbered, row_id=number).where("not kept")
@@ -38,21 +46,37 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
+    """Keeps one document of each group of near copies, the one with the smallest id.
+
+    Texts without words form one group. A null id comes after all others, and of repeated rows
+    one stays. An empty table stays empty.
+    """
     number = unused_name(docs, "row_number")
     numbered = _numbered(spark, docs, number)
     groups = simhash.near_duplicates(numbered.select(F.col(number).alias("doc_id"), "text"))
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(number))
-    return numbered.join(copies, number, "left_anti").select(docs.columns)
+    groups = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("of_group"))
+    ids = numbered.select(F.col(number).alias("row"), F.struct(F.col("doc_id").isNull(), "doc_id", number).alias("place"))
+    members = materialize(spark, groups.join(ids, "row"), "near-copies")
+    first = members.groupBy("of_group").agg(F.min("place").alias("place"))
+    firsts = first.select(F.col(f"place.{number}").alias(number))
+    return numbered.join(firsts, number, "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that the sources reach their target weights."""
+    """Repeats or leaves out documents so that the sources reach their target weights.
+
+    Null sources are a source of their own, and texts without words add nothing to any. What
+    happens to a row follows from its id and its source's rate, so reruns agree. An empty table stays empty.
+    """
     return source_mixing.mix_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of every document, as little-endian 32-bit integers."""
+    """The token ids of every document, as little-endian 32-bit integers.
+
+    Null texts count as empty, which have no tokens. Repeated rows are all encoded. An empty table
+    stays empty.
+    """
     rows = docs.select("doc_id", "lang", "source", "text")
     return bpe.encode_documents(rows, bpe.vocabulary_file(), keep_ids=True)
 
