@@ -329,3 +329,17 @@ def test_pipeline_stages_keep_the_columns(spark, docs, labels, tmp_path, empty):
         rows = spark.read.parquet(str(tmp_path / str(number)))
         assert number == 4 or rows.columns == expected
         assert rows.isEmpty() == empty
+
+
+def test_thresholds_are_quartiles_and_repeat(spark):
+    rng = np.random.default_rng(4)
+    n = 20_000
+    values = {m: rng.gamma(2, 0.2, n) for m in quality_rules.MEASURES}
+    sources = ["big" if i % 100 else "small" for i in range(n)]
+    rows = spark.createDataFrame([("en", s, *map(float, v)) for s, v in zip(sources, zip(*values.values()))], ["lang", "source", *values])
+    found = [{r.of_source: r.quartiles for r in quality_rules.thresholds(rows.repartition(k)).collect()} for k in (2, 7)]
+    assert found[0] == found[1]
+    big = np.array(sources) == "big"
+    for measure, least_distance in quality_rules.MEASURES.items():
+        near = least_distance / quality_rules.BUCKETS
+        assert found[0]["big"][measure] == pytest.approx(np.quantile(values[measure][big], [0.25, 0.75]), abs=near * 1.5)

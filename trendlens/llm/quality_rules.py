@@ -1,8 +1,9 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 A few measures of every text (symbols, repeated lines, doubled words, word length, capitals) are
-summarised per language and source in quantile sketches that merge. A document is rejected
-when a measure lies far outside the usual range of its own group: beyond the quartiles by
+summarised per language and source in quantile sketches: documents per narrow bucket of values.
+Such counts add up exactly, so sketches merge and every run finds the same thresholds.
+A document is rejected when a measure lies far outside the usual range of its own group: beyond the quartiles by
 several times their distance. Groups with few documents use the merged sketch of their
 language, or of the whole corpus. Two fixed rules come first, for texts that are too short
 or mostly repetition.
@@ -13,7 +14,7 @@ from __future__ import annotations
 from operator import eq
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.llm.texts import add_text_columns, read_corpus_table
@@ -37,6 +38,9 @@ MEASURES = {
     "capital_share": 0.05,
 }
 
+# Buckets that the least distance of a measure is cut into when its values are counted.
+BUCKETS = 50
+
 _CAPITALS = bytes(range(65, 91))
 _MULTIPLIERS = np.random.default_rng(17).integers(1, 2**63, WINDOW_WORDS, dtype=np.uint64) * 2 + 1
 
@@ -84,32 +88,46 @@ def _measure(texts: list[bytes]):
     return zip(*rows)
 
 
-def _bounds(sketch: str) -> Column:
-    """The two quartiles of each measure of a group."""
-    return F.struct(
-        *[F.kll_sketch_get_quantile_double(F.col(f"{sketch}.{m}"), F.array(F.lit(0.25), F.lit(0.75))).alias(m) for m in MEASURES]
-    )
+def _sketches(measured: DataFrame) -> DataFrame:
+    """``lang, source, measure, bucket, n``: documents per narrow bucket of each measure's values."""
+    buckets = [F.struct(F.lit(m).alias("measure"), F.floor(F.col(m) / _width(m)).alias("bucket")) for m in MEASURES]
+    rows = measured.select("lang", "source", F.inline(F.array(*buckets)))
+    return rows.groupBy("lang", "source", "measure", "bucket").agg(F.count("*").alias("n"))
+
+
+def _width(measure: str) -> float:
+    return MEASURES[measure] / BUCKETS
+
+
+def _quartiles(sketches: DataFrame, *group: str) -> DataFrame:
+    """``group..., n`` and the two quartiles of each measure, from merged sketches."""
+    merged = sketches.groupBy(*group, "measure", "bucket").agg(F.sum("n").alias("n"))
+    of_group = Window.partitionBy(*group, "measure")
+    merged = merged.select("*", F.sum("n").over(of_group.orderBy("bucket")).alias("so_far"), F.sum("n").over(of_group).alias("all"))
+
+    def quartile(measure: str, quarters: int) -> Column:
+        reached = (F.col("measure") == measure) & (F.col("so_far") * 4 >= F.col("all") * quarters)
+        return F.min(F.when(reached, F.col("bucket"))) * _width(measure)
+
+    bounds = [F.array(quartile(m, 1), quartile(m, 3)).alias(m) for m in MEASURES]
+    return merged.groupBy(*group).agg(F.max("all").alias("n"), F.struct(*bounds).alias("quartiles"))
 
 
 def thresholds(measured: DataFrame) -> DataFrame:
-    """``lang, source, quartiles`` from rows with ``lang``, ``source`` and the measures."""
-    groups = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]
-    )
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
-    languages = groups.groupBy("lang").agg(*merged).select(F.col("lang").alias("of_lang"), F.struct("n", *MEASURES).alias("by_lang"))
-    corpus = groups.groupBy().agg(*merged).select(F.struct("n", *MEASURES).alias("by_corpus"))
-    own = groups.select("lang", "source", F.struct("n", *MEASURES).alias("own"))
+    """``lang, source, quartiles`` from rows with ``lang``, ``source`` and the measures.
+
+    Groups of fewer than ``MIN_GROUP`` documents take the quartiles of their language, and those
+    of rare languages take the corpus's.
+    """
+    sketches = materialize(measured.sparkSession, _sketches(measured), "measure-sketches")
+    own = _quartiles(sketches, "lang", "source").withColumnRenamed("quartiles", "own")
+    languages = _quartiles(sketches, "lang").select(F.col("lang").alias("one_lang"), F.col("n").alias("n_lang"), F.col("quartiles").alias("by_lang"))
+    corpus = _quartiles(sketches).select(F.col("quartiles").alias("by_corpus"))
+    chosen = F.when(F.col("n") >= MIN_GROUP, F.col("own")).when(F.col("n_lang") >= MIN_GROUP, F.col("by_lang")).otherwise(F.col("by_corpus"))
     return (
-        own.join(languages, F.col("lang").eqNullSafe(F.col("of_lang")))
+        own.join(languages, F.col("lang").eqNullSafe(F.col("one_lang")))
         .join(corpus)  # one row
-        .withColumn(
-            "sketch",
-            F.when(F.col("own.n") >= MIN_GROUP, F.col("own"))
-            .when(F.col("by_lang.n") >= MIN_GROUP, F.col("by_lang"))
-            .otherwise(F.col("by_corpus")),
-        )
-        .select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), _bounds("sketch").alias("quartiles"))
+        .select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), chosen.alias("quartiles"))
     )
 
 
