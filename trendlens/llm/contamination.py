@@ -31,7 +31,7 @@ from trendlens.sources.sinks import materialize
 # ASCII digits and letters, and all bytes of other characters; texts are lower-cased first.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 WINDOW = 10
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 1 << 20
 BLOCK_BYTES = 4 << 20  # of test items searched for in one pass
 STARTS_AT_ONCE = 1 << 20
 
