@@ -1,18 +1,21 @@
 """Hot items with per-window buffered state and event-time timers.
 
-Each window's item counts are buffered in keyed list state and ranked when an
-event-time timer set at the window's end fires, that is once the watermark has passed
-the end; the buffer is then cleared. The state key is (window end, item bucket): a window's items
-are spread over ``buckets`` keys so no single task holds a whole window, each key emits
+Each window's item counts are buffered in keyed map state, one running count per item, and
+ranked when an event-time timer set at the window's end fires, that is once the watermark has
+passed the end; the buffer is then cleared. The state key is (window end, item bucket): a window's
+items are spread over ``buckets`` keys so no single task holds a whole window, each key emits
 its own top N when its timer fires, and the micro-batch that fires a window's timers
 (all of its buckets fire together) merges those candidates into the window's top N.
 
-Before the shuffle into the stateful operator, each task collapses its rows to one
-(window, item, count) row per pair, so a hot item crosses the network once per task.
+Before the shuffle into the stateful operator, views are counted per item and pane (the slide-sized
+piece that windows share), a batch of rows at a time, so a hot item crosses the network a few times
+per task. Python never holds more than such a batch: counts live in the state store, and the timer
+reads them one by one.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
 from collections.abc import Iterator
 
@@ -21,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from trendlens.functions.event_time import sliding_window_ends
+from trendlens.functions.event_time import epoch_floor
+from trendlens.operators.windows import pane_window_ends
 from trendlens.plans.hot_items import rank_window_counts
 from trendlens.session import ship_package
 from trendlens.streaming.landed import (
@@ -37,22 +41,20 @@ from trendlens.streaming.runner import run_available
 from trendlens.streaming.sinks import batch_writer, path_exists, read_sink, write_batch
 
 CANDIDATE_SCHEMA = "window_end_ms long, item_id long, view_count long"
+# Stands for "no window is closed yet": before the end of any window.
+NO_LIMIT = -(1 << 60)
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class WindowTopN(StatefulProcessor):
-    """Buffers item counts of one (window end, bucket) key; emits its top N on the timer.
-
-    Each micro-batch appends its (item, count) pairs for the key to a list state in one
-    call; the timer sums the buffered pairs per item, ranks them and clears the list.
-    """
+    """Keeps a count per item of one (window end, bucket) key; emits its top N on the timer."""
 
     def __init__(self, n: int = 3):
         self.n = n
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.buffer = handle.getListState("counts", "item_id long, view_count long")
+        self.counts = handle.getMapState("counts", "item_id long", "view_count long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         window_end = int(key[0])
@@ -60,36 +62,31 @@ class WindowTopN(StatefulProcessor):
         if watermark > 0 and window_end <= watermark:
             # The window closed in an earlier batch: its rows are late and count nowhere.
             return iter([])
-        batch = pd.concat(list(rows), ignore_index=True)
-        totals = batch.groupby("item_id")["n"].sum()
-        if not self.buffer.exists():
+        started = self.counts.exists()
+        if not started:
             self.handle.registerTimer(window_end)
-        self.buffer.appendList([(int(i), int(c)) for i, c in totals.items()])
+        for batch in rows:
+            for item, n in batch.groupby("item_id")["n"].sum().items():
+                known = self.counts.getValue((int(item),)) if started else None
+                self.counts.updateValue((int(item),), (int(n) + (int(known[0]) if known else 0),))
+            started = True
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        window_end = int(key[0])
-        pairs = [(int(r[0]), int(r[1])) for r in self.buffer.get()]
-        self.buffer.clear()
-        if not pairs:
-            return iter([])
-        frame = pd.DataFrame(pairs, columns=["item_id", "view_count"]).groupby("item_id", as_index=False)["view_count"].sum()
-        top = frame.sort_values(["view_count", "item_id"], ascending=[False, True]).head(self.n)
-        top.insert(0, "window_end_ms", window_end)
-        return iter([top.astype("int64")])
+        counts = ((-int(value[0]), int(item[0])) for item, value in self.counts.iterator())
+        top = [(int(key[0]), item, -n) for n, item in heapq.nsmallest(self.n, counts)]
+        self.counts.clear()
+        return iter([pd.DataFrame(top, columns=["window_end_ms", "item_id", "view_count"]).astype("int64")])
 
     def close(self) -> None:
         pass
 
 
-def _combine_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One (window, bucket, item, count) row per pair seen by this task."""
-    frames = [b for b in batches if not b.empty]
-    if frames:
-        rows = pd.concat(frames, ignore_index=True)
-        yield rows.groupby(["window_end_ms", "bucket", "item_id"], as_index=False).size().rename(
-            columns={"size": "n"}
-        ).astype("int64")
+def _count_in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows counted per item, pane and limit, within each batch."""
+    for batch in batches:
+        counts = batch.groupby(["item_id", "pane", "closed_until"], as_index=False).size()
+        yield counts.rename(columns={"size": "n"}).astype("int64")
 
 
 def hot_items_keyed_timer_stream(
@@ -107,14 +104,17 @@ def hot_items_keyed_timer_stream(
     limits = landing_limits(spark, landed_dir, run_dir)
     rows = with_event_time_watermark(not_future(read_landed_behavior(spark, landed_dir)), 0)
     views = views_after_watermark(with_landing_limit(rows, limits))
-    assigned = views.select(
-        F.explode(sliding_window_ends(F.col("ts"), size_s, slide_s, scale=1000)).alias("window_end_ms"),
+    limit = F.coalesce("closed_until", F.lit(NO_LIMIT)).alias("closed_until")
+    panes = views.select("item_id", epoch_floor("ts", slide_s).alias("pane"), limit)
+    counted = panes.mapInPandas(_count_in_batches, "item_id long, pane long, closed_until long, n long")
+    combined = counted.select(
+        F.explode(pane_window_ends("pane", size_s, slide_s)).alias("window_end_ms"),
         F.pmod(F.xxhash64("item_id"), F.lit(buckets)).alias("bucket"),
         "item_id",
+        "n",
         "closed_until",
     )
-    assigned = assigned.where(still_open(F.col("window_end_ms") / 1000)).drop("closed_until")
-    combined = assigned.mapInPandas(_combine_in_task, "window_end_ms long, bucket long, item_id long, n long")
+    combined = combined.where(still_open(F.col("window_end_ms") / 1000)).drop("closed_until")
     ranked = combined.groupBy("window_end_ms", "bucket").transformWithStateInPandas(
         WindowTopN(n), CANDIDATE_SCHEMA, "Append", "EventTime"
     )
@@ -138,14 +138,11 @@ def hot_items_keyed_timer_stream(
         state = (
             spark.read.format("statestore").option("stateVarName", "counts").load(checkpoint)
         )
-        # The state source returns one row per buffered list element.
-        open_counts = (
-            state.select(
-                F.col("key.window_end_ms").alias("window_end_ms"),
-                F.col("list_element").alias("e"),
-            )
-            .groupBy("window_end_ms", F.col("e.item_id").alias("item_id"))
-            .agg(F.sum("e.view_count").alias("view_count"))
+        # The state source returns one row per item of a key.
+        open_counts = state.select(
+            F.col("key.window_end_ms").alias("window_end_ms"),
+            F.col("user_map_key.item_id").alias("item_id"),
+            F.col("user_map_value.view_count").alias("view_count"),
         )
         write_batch(finalize(open_counts), f"{sink}-open", "flush")
         done = done.unionByName(read_sink(spark, f"{sink}-open"))
