@@ -217,6 +217,30 @@ def test_keyed_table_ignores_a_replayed_batch(spark, tmp_path):
     assert {(r.k, r.t, r.n) for r in table.read(spark).collect()} == {("a", 1, 15), (None, None, 1), ("b", 99, 1)}
 
 
+def test_keyed_table_grows_and_frees_its_disk(spark, tmp_path):
+    """A busy day spreads over more parts, and only versions that a replay needs stay."""
+    from pyspark.sql import functions as F
+
+    from trendlens.streaming.keyed_table import KeyedTable
+
+    path = tmp_path / "table"
+    table = KeyedTable(str(path), {"k": "long"}, F.when(F.col("k") < 0, 1).otherwise(2), {"n": "bigint"}, part_rows=100)
+    sizes = []
+    for number in range(8):
+        busy = spark.range(number * 200, number * 200 + 300).select(F.col("id").alias("k"), F.lit(1).cast("long").alias("n"))
+        quiet = spark.createDataFrame([(-1, 1)], "k long, n long")
+        for _ in range(2 if number == 5 else 1):  # Spark replays a batch that was cut short
+            table.merge(busy.union(quiet), number)
+        sizes.append(sum(f.stat().st_size for f in path.glob("data/*/part=*/*.parquet")))
+    got = {r.k: r.n for r in table.read(spark).collect()}
+    assert got == {-1: 8} | {k: 2 if 200 <= k < 1600 and k % 200 < 100 else 1 for k in range(1700)}
+    assert len({f.parent.name for f in path.glob("data/version=7/part=2_*/*.parquet")}) > 4
+    # One batch rewrites at most the whole table, so two versions of it are the most that is left.
+    kept = [len(list(path.glob(f"data/version={n}/part=2_*"))) for n in range(8)]
+    assert kept[0] == kept[1] == 0 and len(list(path.glob("parts/batch_id=*"))) == 2
+    assert sizes[-1] < 5 * sizes[0] * 1700 / 300
+
+
 def test_live_text_files_are_counted_by_the_clock(spark, tmp_path):
     import time
     from collections import Counter

@@ -5,16 +5,35 @@ it touches, as new files under ``data/version=<batch>``, and then lists which ve
 part is current in ``parts/batch_id=<batch>``. A batch that Spark replays after a failure
 starts from the list of the batch before it, so it counts nothing twice. No state is kept
 between batches.
+
+A day starts as one part. When its parts outgrow ``part_rows`` rows on average, the day is written
+anew with two, four, ... times as many, so that merges of a busy day spread over as many tasks as
+its size asks for. Versions that neither the current list nor the one before it names are removed
+if this run wrote them, which keeps the disk used in proportion to the table.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.streaming.sinks import BATCH_COL, path_exists, write_batch
+from trendlens.streaming.sinks import BATCH_COL, batch_path, path_exists, remove_path, write_batch
+
+PART_ROWS = 1_000_000
+
+
+class Part(NamedTuple):
+    """A part of the table: its day is cut into ``cuts`` parts by the hash of the key."""
+
+    name: str
+    day: str
+    cuts: int
+    version: int
+    n_rows: int
 
 
 @dataclass
@@ -27,46 +46,84 @@ class KeyedTable:
     day: Column
     sums: dict[str, str] = field(default_factory=dict)
     lows: dict[str, str] = field(default_factory=dict)
-    buckets: int = 8
+    part_rows: int = PART_ROWS
+    _written: set[str] = field(default_factory=set)
 
     @property
     def schema(self) -> str:
         return ", ".join(f"{n} {t}" for n, t in {**self.keys, **self.lows, **self.sums}.items())
 
-    def _parts(self, spark: SparkSession, before: int | None = None) -> dict[str, int]:
-        """The current version of each part, or the one before a batch."""
-        if not path_exists(spark, f"{self.path}/parts"):
+    @property
+    def _lists(self) -> str:
+        return f"{self.path}/parts"
+
+    def _last_list(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """The newest batch that listed the parts, or the newest one before a batch."""
+        if not path_exists(spark, self._lists):
+            return None
+        lists = spark.read.parquet(self._lists)
+        return lists.where("true" if before is None else F.col(BATCH_COL) < before).agg(F.max(BATCH_COL)).first()[0]
+
+    def _parts(self, spark: SparkSession, batch_id: int | None) -> dict[str, Part]:
+        """The parts that a batch listed."""
+        if batch_id is None:
             return {}
-        lists = spark.read.parquet(f"{self.path}/parts")
-        if before is not None:
-            lists = lists.where(F.col(BATCH_COL) < before)
-        latest = lists.agg(F.max(BATCH_COL)).first()[0]
-        return {} if latest is None else {r.part: r.version for r in lists.where(F.col(BATCH_COL) == latest).collect()}
-
-    def _read(self, spark: SparkSession, parts: dict[str, int]) -> DataFrame:
-        paths = [f"{self.path}/data/version={version}/part={part}" for part, version in parts.items()]
+        return {r.name: Part(*r) for r in spark.read.parquet(batch_path(self._lists, batch_id)).select(*Part._fields).collect()}
+
+    def _folder(self, part: Part) -> str:
+        return f"{self.path}/data/version={part.version}/part={part.name}"
+
+    def _read(self, spark: SparkSession, parts: list[Part]) -> DataFrame:
+        paths = [self._folder(part) for part in parts]
         return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         values = [F.min(n).alias(n) for n in self.lows] + [F.sum(n).alias(n) for n in self.sums]
         return rows.groupBy(*self.keys).agg(*values)
 
+    def _placed(self, rows: DataFrame, cuts: dict[str, int]) -> DataFrame:
+        """Adds ``day, cuts, part``, from the number of parts of each day."""
+        days = rows.sparkSession.createDataFrame(list(cuts.items()), "day string, cuts long")
+        day = F.coalesce(self.day.cast("string"), F.lit("none"))
+        number = F.pmod(F.xxhash64(*self.keys), F.col("cuts"))
+        # One row per day of the table.
+        rows = rows.withColumn("day", day).join(F.broadcast(days), "day")
+        return rows.withColumn("part", F.concat_ws("_", "day", "cuts", number))
+
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Adds rows shaped like the table's, several per key if need be."""
         spark = changes.sparkSession
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
-        part = F.concat_ws("_", F.coalesce(self.day.cast("string"), F.lit("none")), bucket.cast("string"))
-        changes = self._merged(changes.select(*self.keys, *self.lows, *self.sums)).withColumn("part", part).persist()
-        # Parts are days times buckets, so their names are few.
-        touched = {r.part for r in changes.select("part").distinct().collect()}
-        parts = self._parts(spark, batch_id)
-        old = self._read(spark, {p: v for p, v in parts.items() if p in touched})
-        merged = self._merged(changes.drop("part").unionByName(old)).withColumn("part", part)
-        merged.repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/data/version={batch_id}")
+        changes = self._merged(changes.select(*self.keys, *self.lows, *self.sums)).persist()
+        previous = self._last_list(spark, batch_id)
+        parts = self._parts(spark, previous)
+        day = F.coalesce(self.day.cast("string"), F.lit("none"))
+        cuts = {}
+        for name, n_new in changes.groupBy(day).count().collect():
+            old = [p for p in parts.values() if p.day == name]
+            share = (sum(p.n_rows for p in old) + n_new) / self.part_rows
+            cuts[name] = max([1 << max(0, math.ceil(math.log2(share))), *(p.cuts for p in old)])
+        placed = self._placed(changes, cuts)
+        # Names of parts are as few as the table is large by ``part_rows``.
+        touched = {r.part for r in placed.select("part").distinct().collect()}
+        old = [p for p in parts.values() if p.name in touched or p.cuts < cuts.get(p.day, 0)]
+        merged = self._placed(self._merged(changes.unionByName(self._read(spark, old))), cuts)
+        data = f"{self.path}/data/version={batch_id}"
+        merged.drop("day", "cuts").repartition("part").write.mode("overwrite").partitionBy("part").parquet(data)
         changes.unpersist()
-        parts.update(dict.fromkeys(touched, batch_id))
-        listed = spark.createDataFrame(sorted(parts.items()), "part string, version long")
-        write_batch(listed.coalesce(1), f"{self.path}/parts", batch_id)
+        current = {p.name: p for p in parts.values() if p not in old}
+        if touched:
+            sizes = spark.read.schema(f"{self.schema}, part string").parquet(data).groupBy("part").count().collect()
+            for name, n_rows in sizes:
+                of_day = name.rsplit("_", 2)[0]
+                current[name] = Part(name, of_day, cuts[of_day], batch_id, n_rows)
+        listed = spark.createDataFrame(sorted(current.values()), "name string, day string, cuts long, version long, n_rows long")
+        write_batch(listed.coalesce(1), self._lists, batch_id)
+        new = {self._folder(p) for p in current.values() if p.version == batch_id} | {batch_path(self._lists, batch_id)}
+        # Should Spark replay this batch, it starts from the parts listed before.
+        needed = new | {self._folder(p) for p in parts.values()} | {batch_path(self._lists, previous)}
+        for folder in self._written - needed:
+            remove_path(spark, folder)
+        self._written = self._written & needed | new
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, self._parts(spark))
+        return self._read(spark, list(self._parts(spark, self._last_list(spark)).values()))

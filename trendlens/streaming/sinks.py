@@ -15,11 +15,21 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch_id"
 
 
+def _on_filesystem(spark: SparkSession, path: str):
+    """``path`` and the Hadoop filesystem it names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever Hadoop filesystem it names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    filesystem, hpath = _on_filesystem(spark, path)
+    return filesystem.exists(hpath)
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller wrote in this run."""
+    filesystem, hpath = _on_filesystem(spark, path)
+    filesystem.delete(hpath, True)
 
 
 def batch_path(sink: str, batch_id) -> str:
