@@ -15,7 +15,7 @@ def plan_of(df) -> str:
     [
         lambda b: hot_items.hot_items(b),
         lambda b: hot_items.hot_items_by_viewers(b),
-        lambda b: hot_items.hot_items_multi_horizon(b),
+        lambda b: hot_items.item_pane_counts(b),  # what the leaderboards of several horizons read
         lambda b: hot_items.hot_items_per_category(b),
     ],
 )
@@ -31,6 +31,7 @@ def test_view_jobs_push_the_filter_and_prune_columns(spark, sf001, build):
     [
         lambda s, d: word_count.windowed_word_count(read_table(s, d, "text_lines")),
         lambda s, d: word_count.word_totals(read_table(s, d, "text_lines")),
+        lambda s, d: hot_items.hot_items_multi_horizon(read_table(s, d, "user_behavior")),
         lambda s, d: activity.item_funnel_daily(read_table(s, d, "user_behavior")),
         lambda s, d: activity.category_fill(read_table(s, d, "user_behavior")),
         lambda s, d: csv_feed.csv_file_audit(read_table(s, d, "behavior_csv")),

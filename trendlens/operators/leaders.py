@@ -8,7 +8,7 @@ bound of the stretch are spread over their windows. Nothing that belongs to the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.ranking import by_count_then_key, top_n
@@ -22,14 +22,12 @@ def _lowest_bounds(bounds: DataFrame, slide: int, longest: int) -> DataFrame:
 
     A span with a window that has no bound is left out.
     """
-    levels = []
-    for level in range(longest.bit_length()):
-        span = Window.orderBy("_end").rangeBetween(0, ((1 << level) - 1) * slide)
-        whole = F.count("*").over(span) == 1 << level
-        levels.append(F.struct(F.lit(level).alias("_level"), F.when(whole, F.min("_bound").over(span)).alias("_bound")))
-    # One row per window, so a single ordered pass over them is small.
-    spans = bounds.select("_end", F.array(*levels).alias("_spans"))
-    return spans.select(F.col("_end").alias("_from"), F.inline("_spans")).where("_bound IS NOT NULL")
+    levels = F.explode(F.sequence(F.lit(0), F.lit(longest.bit_length() - 1))).alias("_level")
+    length = F.pow(F.lit(2), "_level").cast("long")
+    starts = F.sequence(F.col("_end") - (length - 1) * slide, F.col("_end"), F.lit(slide).cast("long"))
+    spans = bounds.select("_end", "_bound", levels).select("_level", "_bound", F.explode(starts).alias("_from"))
+    lowest = spans.groupBy("_from", "_level").agg(F.min("_bound").alias("_bound"), F.count("*").alias("_windows"))
+    return lowest.where(F.col("_windows") == length).drop("_windows")
 
 
 def top_window_counts(panes: DataFrame, key: str, size: int, slide: int, n: int, count_col: str = "view_count") -> DataFrame:

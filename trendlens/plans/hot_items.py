@@ -176,6 +176,11 @@ def hot_items_by_viewers(
     return ranked.select("window_end_ms", "rank", "item_id", "viewers", "view_count")
 
 
+def item_pane_counts(behavior: DataFrame, slide: int = SLIDE_S) -> DataFrame:
+    """Views per item and slide-sized pane, which windows of any length are made of."""
+    return pane_counts(page_views(behavior), ["item_id"], slide)
+
+
 # Horizons of the multi-horizon leaderboard: name and window length in seconds.
 HORIZONS = (("5m", 300), ("1h", 3600), ("1d", 86400))
 
@@ -188,7 +193,7 @@ def hot_items_multi_horizon(
     All horizons are built from one written table of per-item, per-slide view counts. Items
     that can't lead in any window of a long horizon are never spread over its windows.
     """
-    panes = materialize(behavior.sparkSession, pane_counts(page_views(behavior), ["item_id"], slide), "pane-counts")
+    panes = materialize(behavior.sparkSession, item_pane_counts(behavior, slide), "pane-counts")
     out = None
     for name, size in horizons:
         ranked = top_window_counts(panes, "item_id", size, slide, n)
