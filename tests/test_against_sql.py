@@ -2,12 +2,12 @@
 
 import pytest
 
-from trendlens.plans import activity, csv_feed, hot_items, visits, word_count
+from trendlens.plans import activity, baskets, clean_events, csv_feed, hot_items, phrases, surges, visits, word_count
 from trendlens.plans.sql import result_sql
 from tests.sql_compare import duckdb_rows, first_difference, same_multiset, spark_rows
 
 JOBS = {}
-for module in (hot_items, activity, csv_feed, visits, word_count):
+for module in (hot_items, activity, baskets, clean_events, csv_feed, phrases, surges, visits, word_count):
     for name in dir(module):
         if name.endswith("_job"):
             JOBS[name[: -len("_job")]] = getattr(module, name)
@@ -28,7 +28,7 @@ def test_job_matches_sql(spark, tables_root, name, scale):
     assert same_multiset(got, want), first_difference(got, want)
 
 
-@pytest.mark.parametrize("name", ["hot_items", "csv_behavior_quarantine", "windowed_word_count", "repeated_line_audit", "category_fill", "behavior_duplicate_audit", "text_line_audit", "item_funnel_daily", "session_activity", "purchase_paths", "visitors_so_far_today"])
+@pytest.mark.parametrize("name", ["hot_items", "csv_behavior_quarantine", "windowed_word_count", "repeated_line_audit", "category_fill", "behavior_duplicate_audit", "text_line_audit", "item_funnel_daily", "session_activity", "purchase_paths", "visitors_so_far_today", "behavior_clean_table", "surging_items", "top_phrases"])
 def test_job_matches_sql_on_odd_tables(spark, tables_root, name):
     tables = f"{tables_root}/odd"
     got = spark_rows(JOBS[name](spark, tables))
