@@ -15,6 +15,7 @@ if this run wrote them, which keeps the disk used in proportion to the table.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -38,20 +39,26 @@ class Part(NamedTuple):
 
 @dataclass
 class KeyedTable:
-    """``keys``, and the columns that merge by sum (``sums``) or smallest value (``lows``), map
-    names to types; ``day`` gives the event day of a row."""
+    """``keys``, and the columns that merge by sum (``sums``), smallest (``lows``) or largest value
+    (``highs``), map names to types; ``day`` gives the event day of a row.
+
+    Rows with equal ``placed_by``, by default all keys, share a part. ``keep`` drops rows that the
+    table no longer needs after a merge; it sees whole groups of ``placed_by``."""
 
     path: str
     keys: dict[str, str]
     day: Column
     sums: dict[str, str] = field(default_factory=dict)
     lows: dict[str, str] = field(default_factory=dict)
+    highs: dict[str, str] = field(default_factory=dict)
+    placed_by: tuple[str, ...] = ()
+    keep: Callable[[DataFrame], DataFrame] | None = None
     part_rows: int = PART_ROWS
     _written: set[str] = field(default_factory=set)
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"{n} {t}" for n, t in {**self.keys, **self.lows, **self.sums}.items())
+        return ", ".join(f"{n} {t}" for n, t in {**self.keys, **self.lows, **self.highs, **self.sums}.items())
 
     @property
     def _lists(self) -> str:
@@ -78,14 +85,15 @@ class KeyedTable:
         return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        values = [F.min(n).alias(n) for n in self.lows] + [F.sum(n).alias(n) for n in self.sums]
+        values = [F.min(n).alias(n) for n in self.lows] + [F.max(n).alias(n) for n in self.highs]
+        values += [F.sum(n).alias(n) for n in self.sums]
         return rows.groupBy(*self.keys).agg(*values)
 
     def _placed(self, rows: DataFrame, cuts: dict[str, int]) -> DataFrame:
         """Adds ``day, cuts, part``, from the number of parts of each day."""
         days = rows.sparkSession.createDataFrame(list(cuts.items()), "day string, cuts long")
         day = F.coalesce(self.day.cast("string"), F.lit("none"))
-        number = F.pmod(F.xxhash64(*self.keys), F.col("cuts"))
+        number = F.pmod(F.xxhash64(*(self.placed_by or self.keys)), F.col("cuts"))
         # One row per day of the table.
         rows = rows.withColumn("day", day).join(F.broadcast(days), "day")
         return rows.withColumn("part", F.concat_ws("_", "day", "cuts", number))
@@ -93,7 +101,7 @@ class KeyedTable:
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Adds rows shaped like the table's, several per key if need be."""
         spark = changes.sparkSession
-        changes = self._merged(changes.select(*self.keys, *self.lows, *self.sums)).persist()
+        changes = self._merged(changes.select(*self.keys, *self.lows, *self.highs, *self.sums)).persist()
         previous = self._last_list(spark, batch_id)
         parts = self._parts(spark, previous)
         day = F.coalesce(self.day.cast("string"), F.lit("none"))
@@ -106,7 +114,8 @@ class KeyedTable:
         # Names of parts are as few as the table is large by ``part_rows``.
         touched = {r.part for r in placed.select("part").distinct().collect()}
         old = [p for p in parts.values() if p.name in touched or p.cuts < cuts.get(p.day, 0)]
-        merged = self._placed(self._merged(changes.unionByName(self._read(spark, old))), cuts)
+        merged = self._merged(changes.unionByName(self._read(spark, old)))
+        merged = self._placed(self.keep(merged) if self.keep else merged, cuts)
         data = f"{self.path}/data/version={batch_id}"
         merged.drop("day", "cuts").repartition("part").write.mode("overwrite").partitionBy("part").parquet(data)
         changes.unpersist()
