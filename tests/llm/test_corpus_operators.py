@@ -255,6 +255,8 @@ def test_codec_equals_the_tokenizers_library():
     rng = random.Random(8)
     texts = ["", "  ", "<|endoftext|> A<|startoftext|>b <|endofText|>", "it'S don't ΣΑΣ \x1c x\x1dy Café é 東京 🙂!!", "a" * 99]
     texts += ["".join(rng.choices(string.ascii_lowercase[:8] + "eeaa '!.\n9é", k=rng.randint(1, 60))) for _ in range(1500)]
+    # Marks of newer Unicode versions keep their place among others.
+    texts += [f"a\u0345{mark}\u0334 x{mark}\u0301" for mark in "\u0898\u08ca\u0c3c\u1abf\u1df6\U0001e4ec\u0301\u0327"] + ["\U00011935\U00011930"]
     for text in texts:
         expected = library.encode(text, add_special_tokens=False).ids
         ids = codec.encode(text)

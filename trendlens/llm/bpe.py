@@ -34,6 +34,15 @@ VOCABULARY = "word_bpe_49k.json"
 _WORD_END = "Ā"
 # str.split() also splits at these, but the tokenizer takes them for symbols.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+# Combining characters that Unicode added or changed after version 9. The tokenizer composes text by
+# that version's tables, to which these are ordinary characters: no mark moves past them.
+_NEWER_MARKS = re.compile(
+    r"([\u07fd\u0898-\u089f\u08ca-\u08d3\u09fe\u0c3c\u0d3b\u0d3c\u0eba\u1715\u1abf-\u1ace\u1df6-\u1dfa\ua82c"
+    r"\U00010d24-\U00010d27\U00010eab\U00010eac\U00010efd-\U00010eff\U00010f46-\U00010f50\U00010f82-\U00010f85"
+    r"\U00011070\U0001133b\U0001145e\U00011839\U0001183a\U00011930\U0001193d\U0001193e\U00011943\U000119e0"
+    r"\U00011a34\U00011a47\U00011a99\U00011d42\U00011d44\U00011d45\U00011d97\U00011f41\U00011f42\U00016ff0"
+    r"\U00016ff1\U0001e08f\U0001e130-\U0001e136\U0001e2ae\U0001e2ec-\U0001e2ef\U0001e4ec-\U0001e4ef])"
+)
 _CACHED_CHUNKS = 400_000
 _CACHED_PAIRS = 500_000
 
@@ -45,6 +54,13 @@ def _byte_characters() -> dict[str, str]:
     return {chr(b): chr(b) for b in plain} | {chr(256 + i): chr(b) for i, b in enumerate(others)}
 
 
+def composed(text: str) -> str:
+    """The text in NFC, as of the tokenizer's version of Unicode."""
+    if text.isascii():
+        return text
+    return "".join([unicodedata.normalize("NFC", part) for part in _NEWER_MARKS.split(text)])
+
+
 class BpeCodec:
     """Encodes texts to token ids and back."""
 
@@ -157,7 +173,7 @@ class BpeCodec:
         return ids
 
     def _encode_plain(self, text: str) -> bytes:
-        text = unicodedata.normalize("NFC", text)
+        text = composed(text)
         # Lower case is by character, without the special form of a sigma at a word's end.
         text = text.replace("Σ", "σ").lower()
         chunks = regex.split(r"[^\S\x1c-\x1f]+", text) if _SEPARATORS.search(text) else text.split()
