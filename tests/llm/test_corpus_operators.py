@@ -245,6 +245,18 @@ def test_attention_gradients():
         weight[at] = value
 
 
+def test_quality_can_depend_on_words_alone(spark):
+    """Made-up texts of the same shape; good and bad ones share all but a few words."""
+    rng = random.Random(4)
+    common = ["".join(rng.choices(string.ascii_lowercase, k=5)) for _ in range(40)]
+    own = {1: ["lemma", "proof", "axiom"], 0: ["bonus", "click", "prize"]}
+    rows = [(i, " ".join(rng.choices(common, k=150) + rng.choices(own[i % 2], k=20)), i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = passage_quality.learn_quality(docs.select("doc_id", "text"), docs.where("doc_id < 300").select("doc_id", "quality"))
+    scored = passage_quality.score_quality(docs.where("doc_id >= 300"), model).collect()
+    assert sum((r.score >= 0.5) == r.quality for r in scored) >= 95
+
+
 def test_codec_equals_the_tokenizers_library():
     from tokenizers import Tokenizer
 

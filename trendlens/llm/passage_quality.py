@@ -2,8 +2,8 @@
 
 Only whole documents carry labels, but what makes one bad may fill just a part of it. So a
 text is cut into passages of a few dozen words, each passage is described by a few shares
-(capitals, symbols, repeated words and so on) and encoded by a small layer, and a gated
-attention layer learns how much each passage counts. The weighted sum of the encoded
+(capitals, symbols, repeated words and so on) and by its words, counted in buckets of a hash. A
+small layer encodes these, and a gated attention layer learns how much each passage counts. The weighted sum of the encoded
 passages is the document's representation, from which its score follows.
 
 The model is fitted to a bounded sample of labelled documents; scoring reads every passage.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,9 @@ _KINDS = (b"abcdefghijklmnopqrstuvwxyz", bytes(range(65, 91)), b"0123456789", b"
 _KIND_OF = np.zeros(256, dtype=np.int64)
 for _number, _bytes in enumerate(_KINDS, 1):
     _KIND_OF[list(_bytes)] = _number
-FEATURES = len(_KINDS) + 5
+WORD_BUCKETS = 64
+SHARES = len(_KINDS) + 5
+FEATURES = SHARES + WORD_BUCKETS
 
 
 def passage_features(text: bytes) -> np.ndarray:
@@ -43,12 +46,15 @@ def passage_features(text: bytes) -> np.ndarray:
         letters = b"".join(passage)
         kinds = np.bincount(_KIND_OF[np.frombuffer(letters, dtype=np.uint8)], minlength=len(_KINDS) + 1)
         row[: len(kinds)] = kinds / len(letters)
-        row[len(kinds) :] = (
+        row[len(kinds) : SHARES] = (
             len(letters) / len(passage) / 10,
             len(set(passage)) / len(passage),
             sum(map(eq, passage, passage[1:])) / len(passage),
             len(passage) / PASSAGE_WORDS,
         )
+    buckets = np.array([crc32(word) % WORD_BUCKETS for word in text.lower().split()], dtype=np.int64)
+    buckets += np.arange(len(buckets)) // PASSAGE_WORDS * WORD_BUCKETS
+    rows[:, SHARES:] = np.bincount(buckets, minlength=len(rows) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS) / PASSAGE_WORDS
     return rows
 
 
