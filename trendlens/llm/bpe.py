@@ -56,7 +56,8 @@ def _byte_characters() -> dict[str, str]:
 
 def composed(text: str) -> str:
     """The text in NFC, as of the tokenizer's version of Unicode."""
-    if text.isascii():
+    # A text in NFC stays as it is under either version, and most texts are.
+    if unicodedata.normalize("NFC", text) == text:
         return text
     return "".join([unicodedata.normalize("NFC", part) for part in _NEWER_MARKS.split(text)])
 
