@@ -322,3 +322,23 @@ def test_hot_items_from_landed_csv_files(spark, tmp_path):
     batch = H.hot_items(spark.createDataFrame([r + (dt.datetime.fromtimestamp(T, UTC),) for r in ROWS], USER_BEHAVIOR))
     cols = ["window_end_ms", "rank", "item_id", "view_count"]
     assert rows_of(got, cols) == rows_of(batch, cols)
+
+
+def test_open_windows_keep_one_count_per_item_and_pane(spark, tmp_path):
+    """A view counts in twelve windows, but is kept once until the last of them closes."""
+    landing, run = str(tmp_path / "landing"), str(tmp_path / "run")
+    land(landing, 0, T + 1000, [(user, item, 1, "pv", T + 10 * user) for user in range(5) for item in (1, 2)])
+    counts = jobs.item_view_counts_stream(spark, landing, run)
+    assert counts.count() == 24 and {r.view_count for r in counts.collect()} == {5}
+    kept = spark.read.parquet(f"{run}/windows/panes")
+    assert rows_of(kept, ["item_id", "_n"]) == [(1, 5), (2, 5)]
+
+
+def test_files_that_landed_together_may_be_read_apart(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    land(landing, 0, T + 2000, [(1, 1, 1, "pv", T + 1800)])
+    land(landing, 1, T + 2000, [(2, 2, 1, "pv", T + 100)])
+    counts = jobs.item_view_counts_stream(spark, landing, str(tmp_path / "run"), files_per_batch=1)
+    ends = sorted(r.window_end_ms // 1000 - T for r in counts.where("item_id = 2").collect())
+    # The windows that the first file closed were written before the second was read.
+    assert ends == list(range(2100, 3601, 300))

@@ -108,11 +108,18 @@ def window_count_stretches(
         panes = panes.select("*", F.explode(blocks).alias("_block"))
         enters, leaves = F.greatest(enters, "_block"), F.least(leaves, F.col("_block") + F.lit(block))
         keys = [*keys, "_block"]
+    counts = panes.select(*keys, enters.alias("_enters"), leaves.alias("_leaves"), "_n")
+    return count_stretches(counts, keys, "_enters", "_leaves", "_n")
+
+
+def count_stretches(counts: DataFrame, keys: Sequence[str], enters: str, leaves: str, n: str) -> DataFrame:
+    """Per key, the stretches of ``window_count_stretches`` from counts ``n`` that apply to the windows
+    ending from ``enters`` up to, but not at, ``leaves``."""
     changes = F.array(
-        F.struct(enters.alias("e"), F.col("_n").alias("d")), F.struct(leaves.alias("e"), (-F.col("_n")).alias("d"))
+        F.struct(F.col(enters).alias("e"), F.col(n).alias("d")), F.struct(F.col(leaves).alias("e"), (-F.col(n)).alias("d"))
     )
     points = (
-        panes.repartition(*keys)
+        counts.repartition(*keys)
         .select(*keys, F.explode(changes).alias("_c"))
         .groupBy(*keys, F.col("_c.e").alias("_e"))
         .agg(F.sum("_c.d").alias("_d"))

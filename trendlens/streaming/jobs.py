@@ -34,10 +34,11 @@ from trendlens.streaming.landed import (
     not_future,
     read_landed_behavior,
     still_open,
-    views_after_watermark,
+    view_of,
     with_event_time_watermark,
     with_landing_limit,
 )
+from trendlens.streaming.panes import OpenWindows
 from trendlens.streaming.runner import run_available
 from trendlens.streaming.sinks import (
     batch_path,
@@ -49,6 +50,7 @@ from trendlens.streaming.state import open_aggregates
 
 SIZE = "3600 seconds"
 SLIDE = "300 seconds"
+SIZE_S, SLIDE_S = 3600, 300
 
 
 def _paths(run_dir: str) -> tuple[str, str]:
@@ -59,13 +61,26 @@ def _end_ms(window: str = "window") -> F.Column:
     return F.unix_millis(F.col(f"{window}.end"))
 
 
+def result_writer(run_dir: str, finalize, text_column: str | None = None):
+    """Writes ``finalize`` of a batch to the sink, and ``text_column`` of it as text as well."""
+    sink = _paths(run_dir)[1]
+
+    def write(batch: DataFrame, batch_id, suffix: str = "") -> None:
+        write_batch(finalize(batch), f"{sink}{suffix}", batch_id)
+        if text_column:
+            rows = batch.sparkSession.read.parquet(batch_path(f"{sink}{suffix}", batch_id))
+            blocks = rows.select(F.regexp_replace(text_column, r"\n\z", "").alias("value"))
+            write_batch(blocks, f"{run_dir}/text{suffix}", batch_id, fmt="text")
+
+    return write
+
+
 def run_closed_windows(
     spark: SparkSession,
     aggregated: DataFrame,
     finalize,
     run_dir: str,
     flush: bool = True,
-    text_column: str | None = None,
 ) -> DataFrame:
     """Runs a windowed streaming aggregation; returns the finished rows.
 
@@ -73,28 +88,17 @@ def run_closed_windows(
     applied to each micro-batch's emitted windows, which go to the append-only ``sink``.
     When ``flush`` is set, the windows still open at the end of the stream are finished the
     same way. They go to a folder of their own that each run replaces, so a run that goes on
-    later writes them to the sink once they close. ``text_column`` is also written as text.
+    later writes them to the sink once they close.
     """
     checkpoint, sink = _paths(run_dir)
-
-    def writer(suffix: str):
-        def on_batch(batch: DataFrame, batch_id) -> None:
-            rows = finalize(batch).persist()
-            write_batch(rows, f"{sink}{suffix}", batch_id)
-            if text_column:
-                blocks = rows.select(F.regexp_replace(text_column, r"\n\z", "").alias("value"))
-                write_batch(blocks, f"{run_dir}/text{suffix}", batch_id, fmt="text")
-            rows.unpersist()
-
-        return on_batch
-
-    run_available(spark, aggregated, checkpoint, writer(""))
+    write = result_writer(run_dir, finalize)
+    run_available(spark, aggregated, checkpoint, write)
     if not path_exists(spark, sink):
         # No file has landed yet: no batch ran, so there is no state and no output.
         return finalize(spark.createDataFrame([], aggregated.schema))
     done = read_sink(spark, sink)
     if flush:
-        writer("-open")(open_aggregates(spark, checkpoint, aggregated), "flush")
+        write(open_aggregates(spark, checkpoint, aggregated), "flush", "-open")
         done = done.unionByName(read_sink(spark, f"{sink}-open"))
     return done
 
@@ -113,20 +117,42 @@ def windowed_rows(
     return windows.where(still_open(F.unix_seconds("window.end")))
 
 
-def windowed_view_counts(
+def run_view_windows(
     spark: SparkSession,
     landed_dir: str,
     run_dir: str,
+    finalize,
     delay_s: int = 0,
     keys=("item_id",),
-    size=SIZE,
-    slide=SLIDE,
+    flush: bool = True,
     files_per_batch: int = FILES_PER_BATCH,
+    text_column: str | None = None,
 ) -> DataFrame:
-    """Streaming counts of views per key and sliding window, ``window, keys..., view_count``."""
-    rows = windowed_rows(spark, landed_dir, run_dir, delay_s, size, slide, files_per_batch)
-    views = views_after_watermark(rows, keys=keys)
-    return views.groupBy("window", *keys).agg(F.count(F.lit(1)).alias("view_count"))
+    """Counts views per ``keys`` and sliding window under the feed's lateness rule.
+
+    ``finalize`` turns ``keys..., window_end_ms, view_count`` of closed windows into result rows;
+    for the sinks, ``flush`` and ``text_column`` see ``run_closed_windows``.
+    """
+    limits = landing_limits(spark, landed_dir, run_dir, files_per_batch)
+    rows = with_landing_limit(not_future(read_landed_behavior(spark, landed_dir, files_per_batch)), limits, delay_s)
+    windows = OpenWindows(f"{run_dir}/windows", keys, SIZE_S, SLIDE_S, delay_s)
+    write = result_writer(run_dir, finalize, text_column)
+    counted = view_of(keys)
+    run_available(spark, rows, _paths(run_dir)[0], lambda batch, n: write(windows.add(batch, counted, n), n))
+    return finished_windows(spark, windows, run_dir, finalize, write, flush)
+
+
+def finished_windows(spark: SparkSession, windows: OpenWindows, run_dir: str, finalize, write, flush: bool) -> DataFrame:
+    """The sink's rows and, with ``flush``, those of the windows still open."""
+    sink = _paths(run_dir)[1]
+    if not path_exists(spark, sink):  # no file has landed yet
+        key_types = ", ".join(f"{k} {'int' if k == 'category_id' else 'long'}" for k in windows.keys)
+        return finalize(spark.createDataFrame([], f"{key_types}, window_end_ms long, view_count long"))
+    done = read_sink(spark, sink)
+    if flush:
+        write(windows.rest(spark), "flush", "-open")
+        done = done.unionByName(read_sink(spark, f"{sink}-open"))
+    return done
 
 
 def item_view_counts_stream(
@@ -138,71 +164,54 @@ def item_view_counts_stream(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Per-item sliding-window view counts, each window emitted once when closed."""
-    counts = windowed_view_counts(spark, landed_dir, run_dir, delay_s, files_per_batch=files_per_batch)
 
     def finalize(df: DataFrame) -> DataFrame:
-        return df.select("item_id", _end_ms().alias("window_end_ms"), "view_count")
+        return df.select("item_id", "window_end_ms", "view_count")
 
-    return run_closed_windows(spark, counts, finalize, run_dir, flush)
+    return run_view_windows(spark, landed_dir, run_dir, finalize, delay_s, flush=flush, files_per_batch=files_per_batch)
 
 
 def hot_items_stream(
     spark: SparkSession, landed_dir: str, run_dir: str, delay_s: int = 0, n: int = 3, flush: bool = True
 ) -> DataFrame:
     """Top ``n`` items of each closed window; append-only, each window written once."""
-    counts = windowed_view_counts(spark, landed_dir, run_dir, delay_s)
-
-    def finalize(df: DataFrame) -> DataFrame:
-        return rank_window_counts(df.select(_end_ms().alias("window_end_ms"), "item_id", "view_count"), n)
-
-    return run_closed_windows(spark, counts, finalize, run_dir, flush)
+    return run_view_windows(spark, landed_dir, run_dir, lambda counts: rank_window_counts(counts, n), delay_s, flush=flush)
 
 
 def hot_items_report_stream(
     spark: SparkSession, landed_dir: str, run_dir: str, delay_s: int = 0, n: int = 3, flush: bool = True
 ) -> DataFrame:
     """One leaderboard text block per closed window, written to a text sink as well."""
-    counts = windowed_view_counts(spark, landed_dir, run_dir, delay_s)
 
-    def finalize(df: DataFrame) -> DataFrame:
-        ranked = rank_window_counts(df.select(_end_ms().alias("window_end_ms"), "item_id", "view_count"), n)
-        return leaderboard_reports(ranked)
+    def finalize(counts: DataFrame) -> DataFrame:
+        return leaderboard_reports(rank_window_counts(counts, n))
 
-    reports = run_closed_windows(spark, counts, finalize, run_dir, flush, text_column="report")
+    reports = run_view_windows(spark, landed_dir, run_dir, finalize, delay_s, flush=flush, text_column="report")
     return reports.select("window_end_ms", "report")
 
 
 def hot_categories_stream(spark: SparkSession, landed_dir: str, run_dir: str, n: int = 3, flush: bool = True) -> DataFrame:
     """Top ``n`` categories by views per closed sliding window."""
-    counts = windowed_view_counts(spark, landed_dir, run_dir, keys=("category_id",))
 
-    def finalize(df: DataFrame) -> DataFrame:
-        return rank_window_counts(
-            df.select(_end_ms().alias("window_end_ms"), "category_id", "view_count"), n, key="category_id"
-        )
+    def finalize(counts: DataFrame) -> DataFrame:
+        return rank_window_counts(counts, n, key="category_id")
 
-    return run_closed_windows(spark, counts, finalize, run_dir, flush)
+    return run_view_windows(spark, landed_dir, run_dir, finalize, keys=("category_id",), flush=flush)
 
 
 def distinct_viewers_stream(spark: SparkSession, landed_dir: str, run_dir: str, flush: bool = True) -> DataFrame:
     """Exact views and distinct viewers per item and closed sliding window.
 
-    The stateful aggregation keys on (window, item, user), which spreads a hot item over
-    many tasks; since a window's keys are all emitted by one micro-batch, the per-item
-    totals are finished per batch.
+    Views are counted per item and user, which spreads a hot item over many tasks, and the
+    per-item totals are finished for the windows that a micro-batch closes.
     """
-    rows = windowed_rows(spark, landed_dir, run_dir, 0, SIZE, SLIDE, FILES_PER_BATCH)
-    views = views_after_watermark(rows, keys=("item_id", "user_id"))
-    per_user = views.groupBy("window", "item_id", "user_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
 
-    def finalize(df: DataFrame) -> DataFrame:
-        return df.groupBy("item_id", _end_ms().alias("window_end_ms")).agg(
-            F.sum("n").alias("view_count"), F.count(F.lit(1)).alias("viewers")
+    def finalize(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("item_id", "window_end_ms").agg(
+            F.sum("view_count").alias("view_count"), F.count(F.lit(1)).alias("viewers")
         )
 
-    return run_closed_windows(spark, per_user, finalize, run_dir, flush)
+    return run_view_windows(spark, landed_dir, run_dir, finalize, keys=("item_id", "user_id"), flush=flush)
 
 
 def behavior_mix_stream(spark: SparkSession, landed_dir: str, run_dir: str, delay_s: int = 600, flush: bool = True) -> DataFrame:

@@ -101,8 +101,13 @@ def after_watermark(predicate: Column) -> Column:
     return F.when(predicate, F.col("event_time")).isNotNull()
 
 
-def views_after_watermark(df: DataFrame, code: str = PAGE_VIEW, keys=("item_id",)) -> DataFrame:
+def view_of(keys=("item_id",), code: str = PAGE_VIEW) -> Column:
+    """Whether a row is a view (or another ``code``) that has all ``keys``."""
     cond = F.col("behavior") == F.lit(code)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
-    return df.where(after_watermark(cond))
+    return cond
+
+
+def views_after_watermark(df: DataFrame, code: str = PAGE_VIEW, keys=("item_id",)) -> DataFrame:
+    return df.where(after_watermark(view_of(keys, code)))
