@@ -342,3 +342,20 @@ def test_files_that_landed_together_may_be_read_apart(spark, tmp_path):
     ends = sorted(r.window_end_ms // 1000 - T for r in counts.where("item_id = 2").collect())
     # The windows that the first file closed were written before the second was read.
     assert ends == list(range(2100, 3601, 300))
+
+
+def test_csv_files_are_loaded_many_at_a_time(spark, tmp_path):
+    landing = tmp_path / "csv"
+    landing.mkdir()
+    # Made-up feed lines for the test. Each file's last view is 900 s after the file before; one is late.
+    for i in range(6):
+        ts = T + 900 * i
+        path = landing / f"part-{i}.csv"
+        path.write_text(f"1,{i % 2},1,pv,{ts}\n2,7,1,pv,{ts - 3000}\n2,x,1,pv,{ts}\n")
+        os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
+    cols = ["window_end_ms", "rank", "item_id", "view_count"]
+    one, all_ = (jobs.hot_items_from_csv_stream(spark, str(landing), str(tmp_path / f"run{n}"), files_per_batch=n) for n in (1, 6))
+    assert rows_of(one, cols) == rows_of(all_, cols)
+    loaded = jobs.csv_behavior_stream_load(spark, str(landing), str(tmp_path / "load"))
+    assert loaded.count() == 12 and "landed_at" not in loaded.columns
+    assert len(list((tmp_path / "load" / "sink").glob("batch_id=*"))) == 1

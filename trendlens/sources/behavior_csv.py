@@ -80,14 +80,20 @@ def name_below(base: str | None) -> Column:
 
 
 def lines_in_splits(files: DataFrame, base: str | None = None) -> DataFrame:
-    """The lines of a text scan with the file and the split (its first byte) they come from."""
+    """The lines of a text scan with the file and the split (its first byte) they come from.
+
+    ``landed_at`` is the file's modification time.
+    """
     return files.select(
-        name_below(base).alias("file_name"), F.col("_metadata.file_block_start").alias("split_start"), F.col("value").alias("line")
+        name_below(base).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """``file_name, line_no, line`` from the rows of ``lines_in_splits``, numbered from 1.
+def number_lines(lines: DataFrame, keep: tuple = ()) -> DataFrame:
+    """``file_name, line_no, line, keep...`` from the rows of ``lines_in_splits``, numbered from 1.
 
     Spark cuts a large file into splits that different tasks read. A line's number is its
     position in its split plus the lines of the file's earlier splits, so no task holds a
@@ -98,7 +104,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
     line_no = F.col("_before") + F.col("_id") - F.col("_first") + F.lit(1)
-    return numbered.join(offsets, ["file_name", "split_start"]).select("file_name", line_no.alias("line_no"), "line")
+    return numbered.join(offsets, ["file_name", "split_start"]).select("file_name", line_no.alias("line_no"), "line", *keep)
 
 
 def read_csv_files_as_lines(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:

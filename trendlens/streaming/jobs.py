@@ -1,11 +1,13 @@
 """The streaming jobs.
 
-Windowed jobs share one shape: a single stateful windowed aggregation in append mode
-(counts and sums, partially aggregated before the shuffle), whose closed windows are
-finished per micro-batch in ``foreachBatch`` with batch operators (per-window top-N,
-report rendering). A window is emitted by exactly one micro-batch, so per-batch top-N is
-the per-window top-N. At the end of a finite stream the windows still open are read
-from the state store and finished the same way.
+Each micro-batch finishes the windows that it closes in ``foreachBatch`` with batch operators
+(per-window top-N, report rendering). A window is emitted by exactly one micro-batch, so
+per-batch top-N is the per-window top-N. At the end of a finite stream the windows still open
+are finished the same way.
+
+Tumbling windows are counted by a single stateful aggregation in append mode, whose state holds
+the open ones. For sliding windows that state would hold every key once per window, so their
+counts per pane are kept in files instead (``OpenWindows``).
 
 Every job takes the folder the files land in and a run folder holding its checkpoint
 and sinks; rerunning with the same run folder resumes from the checkpoint.
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.tokens import split_words
@@ -48,9 +50,10 @@ from trendlens.streaming.sinks import (
 )
 from trendlens.streaming.state import open_aggregates
 
-SIZE = "3600 seconds"
-SLIDE = "300 seconds"
 SIZE_S, SLIDE_S = 3600, 300
+# Files of the CSV feed are small: about 2,000 lines each.
+CSV_FILES_PER_BATCH = 1000
+CSV_COLUMNS = ["file_name", "line_no", "user_id", "item_id", "category_id", "behavior", "ts"]
 
 
 def _paths(run_dir: str) -> tuple[str, str]:
@@ -216,7 +219,7 @@ def distinct_viewers_stream(spark: SparkSession, landed_dir: str, run_dir: str,
 
 def behavior_mix_stream(spark: SparkSession, landed_dir: str, run_dir: str, delay_s: int = 600, flush: bool = True) -> DataFrame:
     """Rows by behaviour per 5-minute event-time window, final once the watermark passes."""
-    rows = windowed_rows(spark, landed_dir, run_dir, delay_s, SLIDE, SLIDE, FILES_PER_BATCH)
+    rows = windowed_rows(spark, landed_dir, run_dir, delay_s, f"{SLIDE_S} seconds", f"{SLIDE_S} seconds", FILES_PER_BATCH)
     mix = rows.groupBy("window").agg(
         *behavior_counts("behavior", BEHAVIOR_CODES), F.count(F.lit(1)).alias("total")
     )
@@ -304,55 +307,74 @@ def behavior_dedup_merge(
 # ------------------------------------------------------------------- CSV file streams
 
 
-def read_csv_file_stream(spark: SparkSession, csv_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_csv_file_stream(spark: SparkSession, csv_dir: str, files_per_batch: int = CSV_FILES_PER_BATCH) -> DataFrame:
     """Streaming lines of the CSV files landing below ``csv_dir``, as ``lines_in_splits``.
 
-    One file per micro-batch by default; ``file_name`` is the path below ``csv_dir``.
+    A file is read whole by one micro-batch; ``file_name`` is the path below ``csv_dir``.
     """
     return lines_in_splits(read_text_file_stream(spark, csv_dir, files_per_batch), csv_dir)
 
 
-def csv_behavior_stream_load(spark: SparkSession, csv_dir: str, run_dir: str) -> DataFrame:
+def load_csv_batch(batch: DataFrame, batch_id: int, run_dir: str) -> None:
+    """Writes a batch of lines to the typed table ``sink`` and the ``quarantine`` in ``run_dir``."""
+    tagged = classify_csv_lines(number_lines(batch, keep=("landed_at",))).persist()
+    loaded, rejected = tagged.where(F.col("reason").isNull()), tagged.where(F.col("reason").isNotNull())
+    write_batch(loaded.select(*CSV_COLUMNS, "landed_at"), os.path.join(run_dir, "sink"), batch_id)
+    write_batch(rejected.select("file_name", "line_no", "line", "reason"), os.path.join(run_dir, "quarantine"), batch_id)
+    tagged.unpersist()
+
+
+def csv_behavior_stream_load(
+    spark: SparkSession, csv_dir: str, run_dir: str, files_per_batch: int = CSV_FILES_PER_BATCH
+) -> DataFrame:
     """Continuous strict load of CSV files into the typed table and the quarantine."""
     checkpoint, sink = _paths(run_dir)
-    quarantine = os.path.join(run_dir, "quarantine")
-    lines = read_csv_file_stream(spark, csv_dir)
+    lines = read_csv_file_stream(spark, csv_dir, files_per_batch)
+    run_available(spark, lines, checkpoint, lambda batch, n: load_csv_batch(batch, n, run_dir))
+    return read_sink(spark, sink, CSV_COLUMNS)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = classify_csv_lines(number_lines(batch)).persist()
-        write_batch(
-            tagged.where(F.col("reason").isNull()).select(
-                "file_name", "line_no", "user_id", "item_id", "category_id", "behavior", "ts"
-            ),
-            sink,
-            batch_id,
-        )
-        write_batch(tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"), quarantine, batch_id)
-        tagged.unpersist()
 
-    run_available(spark, lines, checkpoint, on_batch)
-    return read_sink(spark, sink)
+def with_file_limit(rows: DataFrame) -> DataFrame:
+    """Adds ``closed_until``, the largest event time of the files that landed before a row's own.
+
+    Files that landed at the same time follow each other by name.
+    """
+    earlier = Window.orderBy("landed_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("landed_at", "file_name").agg(F.max("ts").alias("newest"))
+    limits = files.select("file_name", F.max("newest").over(earlier).alias("closed_until"))
+    return rows.join(limits, "file_name")
 
 
 def hot_items_from_csv_stream(
-    spark: SparkSession, csv_dir: str, run_dir: str, n: int = 3, flush: bool = True
+    spark: SparkSession,
+    csv_dir: str,
+    run_dir: str,
+    n: int = 3,
+    flush: bool = True,
+    files_per_batch: int = CSV_FILES_PER_BATCH,
 ) -> DataFrame:
-    """The hot-items job streaming from arriving CSV files, one file per micro-batch.
+    """The hot-items job streaming from arriving CSV files.
 
-    Two queries share the file stream: the strict load writes the typed table and the
-    quarantine, and the windowed count ranks the loaded views of each closed window.
+    Each micro-batch is loaded into the typed table and the quarantine below ``load``; the loaded
+    views are then counted, and the windows that the batch closes are ranked. A row counts in the
+    windows that end after the largest event time of the files before its own, so the result
+    doesn't depend on how many files a micro-batch takes.
     """
-    csv_behavior_stream_load(spark, csv_dir, os.path.join(run_dir, "load"))
-    tagged = classify_csv_lines(read_csv_file_stream(spark, csv_dir))
-    loaded = tagged.where(F.col("reason").isNull())
-    rows = with_event_time_watermark(loaded, 0)
-    views = rows.where(after_watermark((F.col("behavior") == PAGE_VIEW)))
-    counts = views.groupBy(F.window("event_time", SIZE, SLIDE), "item_id").agg(F.count(F.lit(1)).alias("view_count"))
+    load_dir, rank_dir = os.path.join(run_dir, "load"), os.path.join(run_dir, "rank")
+    windows = OpenWindows(f"{rank_dir}/windows", ("item_id",), SIZE_S, SLIDE_S)
 
-    def finalize(df: DataFrame) -> DataFrame:
-        return rank_window_counts(df.select(_end_ms().alias("window_end_ms"), "item_id", "view_count"), n)
+    def finalize(counts: DataFrame) -> DataFrame:
+        return rank_window_counts(counts, n)
+
+    write = result_writer(rank_dir, finalize)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        load_csv_batch(batch, batch_id, load_dir)
+        loaded = spark.read.parquet(batch_path(os.path.join(load_dir, "sink"), batch_id))
+        write(windows.add(with_file_limit(loaded), view_of(), batch_id), batch_id)
 
-    return run_closed_windows(spark, counts, finalize, os.path.join(run_dir, "rank"), flush)
+    run_available(spark, read_csv_file_stream(spark, csv_dir, files_per_batch), _paths(rank_dir)[0], on_batch)
+    return finished_windows(spark, windows, rank_dir, finalize, write, flush)
 
 
 # ------------------------------------------------------------------ text-line streams
