@@ -49,3 +49,20 @@ def test_blocks_of_windows_change_no_count(spark, block):
     got = segment_window_counts(panes, ["item_id"], 6 * SLIDE, SLIDE, block=block).collect()
     expected = {(item, end, n) for end, counts in slow_counts(views, 6 * SLIDE).items() for item, n in counts.items()}
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
+def test_large_tables_are_counted_in_more_tasks(spark, tmp_path, monkeypatch):
+    from trendlens.operators import windows
+    from trendlens.sources.tables import input_bytes
+
+    path = str(tmp_path / "views")
+    spark.range(5000).selectExpr("id % 97 AS item_id", "id % 11 AS user_id", "id * 7 AS ts").write.parquet(path)
+    views = spark.read.parquet(path)
+    size, few = input_bytes(views), spark.sparkContext.defaultParallelism
+    found = []
+    for tasks in (1, 3 * few):
+        monkeypatch.setattr(windows, "BYTES_PER_TASK", size / tasks)
+        counts = windows.sliding_window_distinct(views, "item_id", "user_id", 3600, 300)
+        found.append(sorted(counts.collect()))
+    assert counts.rdd.getNumPartitions() >= 3 * few
+    assert found[0] == found[1] and len(found[0]) > 1000

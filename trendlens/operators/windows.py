@@ -18,12 +18,17 @@ Two plans are offered:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.event_time import epoch_floor, sliding_window_ends
+from trendlens.sources.tables import input_bytes
+
+# Compressed input per task: about half a million rows of the behaviour table.
+BYTES_PER_TASK = 4 << 20
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -74,13 +79,22 @@ def sliding_window_counts(
     return segment_window_counts(pane_counts(df, keys, slide, ts), keys, size, slide, count_col)
 
 
+def spread(df: DataFrame, *by: str) -> DataFrame:
+    """Partitions ``df`` by columns, into as many tasks as the size of the files it reads asks for.
+
+    Left to itself, Spark merges shuffled partitions until there are about as many as cores, so a
+    task's memory grows with the table.
+    """
+    tasks = math.ceil(input_bytes(df) / BYTES_PER_TASK)
+    if tasks <= df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(*by)
+    return df.repartition(tasks, *by)
+
+
 def pane_counts(df: DataFrame, keys: Sequence[str], slide: int, ts: str = "ts") -> DataFrame:
     """Rows per key and slide-sized pane: ``keys..., _pane, _n`` (pane start in seconds)."""
-    return (
-        df.select(*keys, epoch_floor(F.col(ts), slide).alias("_pane"))
-        .groupBy(*keys, "_pane")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    panes = df.select(*keys, epoch_floor(F.col(ts), slide).alias("_pane"))
+    return spread(panes, *keys, "_pane").groupBy(*keys, "_pane").agg(F.count(F.lit(1)).alias("_n"))
 
 
 def window_count_stretches(
@@ -108,39 +122,42 @@ def window_count_stretches(
         panes = panes.select("*", F.explode(blocks).alias("_block"))
         enters, leaves = F.greatest(enters, "_block"), F.least(leaves, F.col("_block") + F.lit(block))
         keys = [*keys, "_block"]
-    counts = panes.select(*keys, enters.alias("_enters"), leaves.alias("_leaves"), "_n")
-    return count_stretches(counts, keys, "_enters", "_leaves", "_n")
+    counts = panes.select(*keys, enters.alias("_enters"), leaves.alias("_leaves"), F.col("_n").alias("_count"))
+    return count_stretches(counts, keys, "_enters", "_leaves", "_count")
 
 
-def count_stretches(counts: DataFrame, keys: Sequence[str], enters: str, leaves: str, n: str) -> DataFrame:
-    """Per key, the stretches of ``window_count_stretches`` from counts ``n`` that apply to the windows
-    ending from ``enters`` up to, but not at, ``leaves``."""
-    changes = F.array(
-        F.struct(F.col(enters).alias("e"), F.col(n).alias("d")), F.struct(F.col(leaves).alias("e"), (-F.col(n)).alias("d"))
-    )
+def count_stretches(counts: DataFrame, keys: Sequence[str], enters: str, leaves: str, *values: str) -> DataFrame:
+    """Per key, the stretches of windows with constant totals: ``keys..., _e, _next, values...``.
+
+    A row of ``counts`` adds its ``values`` to the windows ending from ``enters`` up to, but not at,
+    ``leaves``. Stretches whose first value is zero are left out."""
+    starts = F.struct(F.col(enters).alias("e"), *[F.col(v).alias(v) for v in values])
+    ends = F.struct(F.col(leaves).alias("e"), *[(-F.col(v)).alias(v) for v in values])
     points = (
-        counts.repartition(*keys)
-        .select(*keys, F.explode(changes).alias("_c"))
+        spread(counts, *keys)
+        .select(*keys, F.explode(F.array(starts, ends)).alias("_c"))
         .groupBy(*keys, F.col("_c.e").alias("_e"))
-        .agg(F.sum("_c.d").alias("_d"))
+        .agg(*[F.sum(f"_c.{v}").alias(v) for v in values])
     )
     along = Window.partitionBy(*keys).orderBy("_e")
-    return points.select(
-        *keys,
-        "_e",
-        F.lead("_e").over(along).alias("_next"),
-        F.sum("_d").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_count"),
-    ).where(F.col("_count") > 0)
+    until_now = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = [F.sum(v).over(until_now).alias(v) for v in values]
+    return points.select(*keys, "_e", F.lead("_e").over(along).alias("_next"), *totals).where(F.col(values[0]) > 0)
 
 
 def expand_stretches(
-    stretches: DataFrame, keys: Sequence[str], slide: int, count_col: str = "view_count", scale: int = 1000
+    stretches: DataFrame,
+    keys: Sequence[str],
+    slide: int,
+    count_col: str = "view_count",
+    scale: int = 1000,
+    more: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per key and window of ``window_count_stretches``."""
+    """One row per key and window of ``window_count_stretches``, with ``more`` of its columns."""
     ends = F.sequence(
         F.col("_e") * F.lit(scale), (F.col("_next") - F.lit(slide)) * F.lit(scale), F.lit(slide * scale).cast("long")
     )
-    return stretches.select(*_keys(keys), F.explode(ends).alias("window_end_ms"), F.col("_count").alias(count_col))
+    return stretches.select(*_keys(keys), F.explode(ends).alias("window_end_ms"), F.col("_count").alias(count_col), *more)
 
 
 def segment_window_counts(
@@ -182,21 +199,23 @@ def sliding_window_distinct(
 ) -> DataFrame:
     """Rows and exact distinct ``distinct_col`` values per key and sliding window.
 
-    Planned as two explicit aggregations: first per (key, value) and window, built from
-    pane counts of (key, value) pairs shuffled on both so a hot key spreads over many
-    tasks, then by (key, window) with map-side partial counts. A single
-    ``countDistinct`` would instead gather every distinct value of a hot key into one
-    task.
+    Planned as two explicit aggregations: first per (key, value), shuffled on both so a hot key
+    spreads over many tasks, then by key. A single ``countDistinct`` would instead gather every
+    distinct value of a hot key into one task. Where windows consist of whole slides, a value
+    counts in stretches of windows, and only the totals per key are spread over the windows.
     """
     keys = _keys(keys)
     if size % slide == 0:
-        per_value = segment_window_counts(pane_counts(df, keys + [distinct_col], slide, ts), keys + [distinct_col], size, slide, "_n")
-    else:
-        per_value = (
-            assign_sliding_windows(df.select(*keys, distinct_col, ts), size, slide, ts)
-            .groupBy(*keys, "window_end_ms", distinct_col)
-            .agg(F.count(F.lit(1)).alias("_n"))
-        )
+        values = keys + [distinct_col]
+        stretches = window_count_stretches(pane_counts(df, values, slide, ts), values, size, slide)
+        present = stretches.withColumn(distinct_out, F.lit(1).cast("long"))
+        totals = count_stretches(present, keys, "_e", "_next", "_count", distinct_out)
+        return expand_stretches(totals, keys, slide, count_col, more=[distinct_out])
+    per_value = (
+        assign_sliding_windows(df.select(*keys, distinct_col, ts), size, slide, ts)
+        .groupBy(*keys, "window_end_ms", distinct_col)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     return per_value.groupBy(*keys, "window_end_ms").agg(
         F.sum("_n").alias(count_col), F.count(F.lit(1)).alias(distinct_out)
     )

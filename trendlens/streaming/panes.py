@@ -56,7 +56,7 @@ class OpenWindows:
         )
 
     def _window_counts(self, counts: DataFrame, count_col: str) -> DataFrame:
-        stretches = count_stretches(counts, self.keys, "_from", "_to", "_n")
+        stretches = count_stretches(counts.withColumnRenamed("_n", "_count"), self.keys, "_from", "_to", "_count")
         return expand_stretches(stretches, self.keys, self.slide_s, count_col)
 
     def add(self, rows: DataFrame, counted: Column, batch_id: int, count_col: str = "view_count") -> DataFrame:
