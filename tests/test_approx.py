@@ -26,6 +26,25 @@ def test_approx_distinct_viewers_bounds(behavior):
     assert all(e <= 0.25 * r.viewers + 1 for e, r in zip(err, rows))
 
 
+def test_approx_distinct_viewers_by_hand(spark, tmp_path, monkeypatch):
+    """Two users, half an hour apart: each alone for six windows, both together in six. A larger
+    table is counted in more tasks."""
+    from trendlens.operators import windows
+
+    t = 1_700_000_100
+    rows = [(1, 7, "pv", t), (1, 7, "pv", t + 10), (2, 7, "pv", t + 1800), (1, 8, "pv", t), (None, 8, "pv", t + 900)]
+    spark.createDataFrame(rows, "user_id long, item_id long, behavior string, ts long").write.parquet(str(tmp_path / "views"))
+    views = spark.read.parquet(str(tmp_path / "views"))
+    monkeypatch.setattr(windows, "BYTES_PER_TASK", 50)
+    estimated = approx.approx_distinct_viewers(views)
+    got = {(r.item_id, r.window_end_ms): r.approx_viewers for r in estimated.collect()}
+    first = (t // 300 + 1) * 300
+    ends = [first + 300 * n for n in range(18)]
+    expected = {(7, e * 1000): 2 if 6 <= n < 12 else 1 for n, e in enumerate(ends)}
+    assert got == expected | {(8, e * 1000): 1 for e in ends[:12]}
+    assert estimated.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+
+
 def test_approx_hot_items_bounds(behavior):
     eps = 0.001
     counts = hot_items.item_view_counts(behavior)

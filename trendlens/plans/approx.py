@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.event_time import epoch_floor
 from trendlens.operators.behavior import page_views
 from trendlens.operators.ranking import by_count_then_key, top_n
 from trendlens.operators.sketches import count_min_estimates, heavy_hitter_window_counts
-from trendlens.operators.windows import pane_window_ends
+from trendlens.operators.windows import expand_stretches, spread
 from trendlens.plans.hot_items import SIZE_S, SLIDE_S, TOP_N, item_view_counts
 from trendlens.plans.word_count import window_tokens
 from trendlens.sources.tables import read_table
@@ -37,19 +37,28 @@ def approx_distinct_viewers(behavior: DataFrame, size: int = SIZE_S, slide: int
 
     One sketch per (item, pane) is merged over the panes of each window, so the distinct
     users of a window are never gathered; a sketch holds at most ``2^lg_k`` registers.
-    The pane sketches are partitioned by item (one row per item and pane, so no skew)
-    before they are spread over their windows, so the merge per (item, window) runs in
-    the same task and the spread sketches are never shuffled.
+    As a window slides, its panes with views change only where one enters or leaves. The
+    sketches are merged once per such change, and the estimate holds for all windows up to
+    the next one.
     """
     views = page_views(behavior, keys=("item_id", "user_id"))
-    panes = views.groupBy("item_id", epoch_floor(F.col("ts"), slide).alias("_pane")).agg(
-        F.hll_sketch_agg("user_id", lg_k).alias("_sk")
-    )
-    spread = panes.repartition("item_id").select(
-        "item_id", "_sk", F.explode(pane_window_ends("_pane", size, slide)).alias("window_end_ms")
-    )
-    merged = spread.groupBy("item_id", "window_end_ms").agg(F.hll_union_agg("_sk").alias("_sk"))
-    return merged.select("item_id", "window_end_ms", F.hll_sketch_estimate("_sk").alias("approx_viewers"))
+    views = views.select("item_id", "user_id", epoch_floor(F.col("ts"), slide).alias("_pane"))
+    panes = spread(views, "item_id", "_pane").groupBy("item_id", "_pane").agg(F.hll_sketch_agg("user_id", lg_k).alias("_sk"))
+    enters = F.struct((F.col("_pane") + F.lit(slide)).alias("e"), F.col("_sk").alias("sk"))
+    leaves = F.struct((F.col("_pane") + F.lit(size + slide)).alias("e"), F.lit(None).cast("binary").alias("sk"))
+    points = spread(panes, "item_id").select("item_id", F.explode(F.array(enters, leaves)).alias("_c"))
+    points = points.select("item_id", F.col("_c.e").alias("_e"), F.col("_c.sk").alias("_sk"))
+    along = Window.partitionBy("item_id").orderBy("_e")
+    inside = along.rangeBetween(slide - size, 0)
+    merged = points.select(
+        "item_id",
+        "_e",
+        F.lead("_e").over(along).alias("_next"),
+        F.count("_sk").over(inside).alias("_panes"),
+        F.hll_union_agg("_sk").over(inside).alias("_sk"),
+    ).where((F.col("_panes") > 0) & (F.col("_next") > F.col("_e")))
+    stretches = merged.select("item_id", "_e", "_next", F.hll_sketch_estimate("_sk").alias("_count"))
+    return expand_stretches(stretches, "item_id", slide, "approx_viewers")
 
 
 def approx_window_count_quantiles(behavior: DataFrame, accuracy: int = 10_000) -> DataFrame:
