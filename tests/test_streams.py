@@ -217,6 +217,23 @@ def test_keyed_table_ignores_a_replayed_batch(spark, tmp_path):
     assert {(r.k, r.t, r.n) for r in table.read(spark).collect()} == {("a", 1, 15), (None, None, 1), ("b", 99, 1)}
 
 
+def test_keyed_table_shuffles_rows_once_per_merge(spark, tmp_path):
+    """Changes and the rows they meet go straight to the task that merges and writes their part."""
+    from pyspark.sql import functions as F
+
+    from trendlens.streaming.keyed_table import KeyedTable
+
+    table = KeyedTable(str(tmp_path / "table"), {"k": "long"}, F.when(F.col("k") < 50, 1).otherwise(2), {"n": "bigint"})
+    rows = spark.range(300).select((F.col("id") % 100).alias("k"), F.lit(1).cast("long").alias("n"))
+    merged = table._merged(rows, {"1": 4, "2": 1})
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if " Exchange " in line]) == 1
+    placed = merged.withColumn("task", F.spark_partition_id())
+    assert placed.agg(F.count("*"), F.min("n"), F.max("n")).first() == (100, 3, 3)
+    tasks = placed.groupBy("task").agg(F.countDistinct("part").alias("parts")).collect()
+    assert len(tasks) == 5 and {r.parts for r in tasks} == {1}
+
+
 def test_keyed_table_grows_and_frees_its_disk(spark, tmp_path):
     """A busy day spreads over more parts, and only versions that a replay needs stay."""
     from pyspark.sql import functions as F

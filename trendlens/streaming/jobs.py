@@ -441,7 +441,7 @@ def word_count_upsert(spark: SparkSession, lines_dir: str, run_dir: str) -> Data
 
     def changes(batch: DataFrame) -> DataFrame:
         tokens = batch.select(F.window("arrival_time", "5 seconds").alias("window"), F.explode(split_words("value")).alias("word"))
-        return tokens.select(_end_ms().alias("window_end_ms"), "word", F.lit(1).cast("long").alias("word_count"))
+        return tokens.groupBy(_end_ms().alias("window_end_ms"), "word").agg(F.count(F.lit(1)).alias("word_count"))
 
     lines = read_text_line_stream(spark, lines_dir)
     run_available(spark, lines, _paths(run_dir)[0], lambda batch, n: table.merge(changes(batch), n))

@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,24 +85,32 @@ class KeyedTable:
         paths = [self._folder(part) for part in parts]
         return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        values = [F.min(n).alias(n) for n in self.lows] + [F.max(n).alias(n) for n in self.highs]
-        values += [F.sum(n).alias(n) for n in self.sums]
-        return rows.groupBy(*self.keys).agg(*values)
-
     def _placed(self, rows: DataFrame, cuts: dict[str, int]) -> DataFrame:
-        """Adds ``day, cuts, part``, from the number of parts of each day."""
-        days = rows.sparkSession.createDataFrame(list(cuts.items()), "day string, cuts long")
+        """Adds ``part`` and its number, ``part_no``, from the number of parts of each day."""
+        firsts = accumulate(cuts.values(), initial=0)
+        days = [(day, n, first) for (day, n), first in zip(cuts.items(), firsts)]
+        days = rows.sparkSession.createDataFrame(days, "day string, cuts long, first long")
         day = F.coalesce(self.day.cast("string"), F.lit("none"))
         number = F.pmod(F.xxhash64(*(self.placed_by or self.keys)), F.col("cuts"))
         # One row per day of the table.
         rows = rows.withColumn("day", day).join(F.broadcast(days), "day")
-        return rows.withColumn("part", F.concat_ws("_", "day", "cuts", number))
+        rows = rows.withColumn("part", F.concat_ws("_", "day", "cuts", number))
+        return rows.withColumn("part_no", (F.col("first") + number).cast("int")).drop("day", "cuts", "first")
+
+    def _merged(self, rows: DataFrame, cuts: dict[str, int]) -> DataFrame:
+        """One row per key, with its ``part``. A task merges one part."""
+        values = [F.min(n).alias(n) for n in self.lows] + [F.max(n).alias(n) for n in self.highs]
+        values += [F.sum(n).alias(n) for n in self.sums]
+        rows = self._placed(rows, cuts).drop("part").repartitionById(max(1, sum(cuts.values())), "part_no")
+        merged = rows.groupBy("part_no", *self.keys).agg(*values).drop("part_no")
+        return self._placed(self.keep(merged) if self.keep else merged, cuts).drop("part_no")
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Adds rows shaped like the table's, several per key if need be."""
+        """Adds rows shaped like the table's, several per key if need be.
+
+        They are shuffled once, with the rows of the parts they touch."""
         spark = changes.sparkSession
-        changes = self._merged(changes.select(*self.keys, *self.lows, *self.highs, *self.sums)).persist()
+        changes = changes.select(*self.keys, *self.lows, *self.highs, *self.sums).persist()
         previous = self._last_list(spark, batch_id)
         parts = self._parts(spark, previous)
         day = F.coalesce(self.day.cast("string"), F.lit("none"))
@@ -114,10 +123,11 @@ class KeyedTable:
         # Names of parts are as few as the table is large by ``part_rows``.
         touched = {r.part for r in placed.select("part").distinct().collect()}
         old = [p for p in parts.values() if p.name in touched or p.cuts < cuts.get(p.day, 0)]
-        merged = self._merged(changes.unionByName(self._read(spark, old)))
-        merged = self._placed(self.keep(merged) if self.keep else merged, cuts)
+        merged = self._merged(changes.unionByName(self._read(spark, old)), cuts)
+        if self.keep:
+            merged = merged.repartition("part")
         data = f"{self.path}/data/version={batch_id}"
-        merged.drop("day", "cuts").repartition("part").write.mode("overwrite").partitionBy("part").parquet(data)
+        merged.write.mode("overwrite").partitionBy("part").parquet(data)
         changes.unpersist()
         current = {p.name: p for p in parts.values() if p not in old}
         if touched:
