@@ -6,10 +6,12 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from trendlens.plans import hot_items as H
 from trendlens.schemas import TEXT_LINES, USER_BEHAVIOR
 from trendlens.streaming import jobs
+from trendlens.streaming.panes import OpenWindows
 from tests.test_hot_items import ROWS, T
 
 UTC = dt.timezone.utc
@@ -376,3 +378,17 @@ def test_csv_files_are_loaded_many_at_a_time(spark, tmp_path):
     loaded = jobs.csv_behavior_stream_load(spark, str(landing), str(tmp_path / "load"))
     assert loaded.count() == 12 and "landed_at" not in loaded.columns
     assert len(list((tmp_path / "load" / "sink").glob("batch_id=*"))) == 1
+
+
+def test_open_windows_spread_totals_per_item_not_per_user(spark, tmp_path):
+    """Users are merged while they stand in stretches of windows, so each window has one row per item."""
+    rows = [(user, item, 1, "pv", T + 10 * user) for user in range(5) for item in (1, 2)] + [(0, 1, 1, "pv", T + 700)]
+    behavior = spark.createDataFrame([r + (dt.datetime.fromtimestamp(T, UTC),) for r in rows], USER_BEHAVIOR)
+    windows = OpenWindows(str(tmp_path / "windows"), ["item_id"], 3600, 300, distinct="user_id")
+    closed = windows.add(behavior.withColumn("closed_until", F.lit(None).cast("long")), F.lit(True), 0)
+    counts = closed.unionByName(windows.rest(spark)).collect()
+    got = {(r.item_id, r.window_end_ms // 1000 - T, r.view_count, r.viewers) for r in counts}
+    assert len(counts) == len(got)
+    want = {(2, end, 5, 5) for end in range(300, 3601, 300)} | {(1, end, 5, 5) for end in (300, 600)}
+    want |= {(1, end, 6, 5) for end in range(900, 3601, 300)} | {(1, end, 1, 1) for end in (3900, 4200)}
+    assert got == want

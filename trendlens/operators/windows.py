@@ -145,6 +145,14 @@ def count_stretches(counts: DataFrame, keys: Sequence[str], enters: str, leaves:
     return points.select(*keys, "_e", F.lead("_e").over(along).alias("_next"), *totals).where(F.col(values[0]) > 0)
 
 
+def distinct_stretches(stretches: DataFrame, keys: Sequence[str], distinct_out: str) -> DataFrame:
+    """From stretches per key and value, those per key, with the number of values in ``distinct_out``.
+
+    ``stretches`` are those of ``count_stretches``, whose keys are ``keys`` and the value."""
+    present = stretches.withColumn(distinct_out, F.lit(1).cast("long"))
+    return count_stretches(present, keys, "_e", "_next", "_count", distinct_out)
+
+
 def expand_stretches(
     stretches: DataFrame,
     keys: Sequence[str],
@@ -208,8 +216,7 @@ def sliding_window_distinct(
     if size % slide == 0:
         values = keys + [distinct_col]
         stretches = window_count_stretches(pane_counts(df, values, slide, ts), values, size, slide)
-        present = stretches.withColumn(distinct_out, F.lit(1).cast("long"))
-        totals = count_stretches(present, keys, "_e", "_next", "_count", distinct_out)
+        totals = distinct_stretches(stretches, keys, distinct_out)
         return expand_stretches(totals, keys, slide, count_col, more=[distinct_out])
     per_value = (
         assign_sliding_windows(df.select(*keys, distinct_col, ts), size, slide, ts)

@@ -130,17 +130,19 @@ def run_view_windows(
     flush: bool = True,
     files_per_batch: int = FILES_PER_BATCH,
     text_column: str | None = None,
+    distinct: str | None = None,
 ) -> DataFrame:
     """Counts views per ``keys`` and sliding window under the feed's lateness rule.
 
     ``finalize`` turns ``keys..., window_end_ms, view_count`` of closed windows into result rows;
-    for the sinks, ``flush`` and ``text_column`` see ``run_closed_windows``.
+    for the sinks, ``flush`` and ``text_column`` see ``run_closed_windows``, for ``distinct`` see
+    ``OpenWindows``.
     """
     limits = landing_limits(spark, landed_dir, run_dir, files_per_batch)
     rows = with_landing_limit(not_future(read_landed_behavior(spark, landed_dir, files_per_batch)), limits, delay_s)
-    windows = OpenWindows(f"{run_dir}/windows", keys, SIZE_S, SLIDE_S, delay_s)
+    windows = OpenWindows(f"{run_dir}/windows", keys, SIZE_S, SLIDE_S, delay_s, distinct)
     write = result_writer(run_dir, finalize, text_column)
-    counted = view_of(keys)
+    counted = view_of(windows.counted_by)
     run_available(spark, rows, _paths(run_dir)[0], lambda batch, n: write(windows.add(batch, counted, n), n))
     return finished_windows(spark, windows, run_dir, finalize, write, flush)
 
@@ -150,7 +152,8 @@ def finished_windows(spark: SparkSession, windows: OpenWindows, run_dir: str, fi
     sink = _paths(run_dir)[1]
     if not path_exists(spark, sink):  # no file has landed yet
         key_types = ", ".join(f"{k} {'int' if k == 'category_id' else 'long'}" for k in windows.keys)
-        return finalize(spark.createDataFrame([], f"{key_types}, window_end_ms long, view_count long"))
+        more = f", {windows.distinct_out} long" if windows.distinct else ""
+        return finalize(spark.createDataFrame([], f"{key_types}, window_end_ms long, view_count long{more}"))
     done = read_sink(spark, sink)
     if flush:
         write(windows.rest(spark), "flush", "-open")
@@ -205,16 +208,14 @@ def hot_categories_stream(spark: SparkSession, landed_dir: str, run_dir: str, n:
 def distinct_viewers_stream(spark: SparkSession, landed_dir: str, run_dir: str, flush: bool = True) -> DataFrame:
     """Exact views and distinct viewers per item and closed sliding window.
 
-    Views are counted per item and user, which spreads a hot item over many tasks, and the
-    per-item totals are finished for the windows that a micro-batch closes.
+    Views are counted per item and user, which spreads a hot item over many tasks. A user counts in
+    stretches of windows, and only the totals per item are spread over the windows.
     """
 
     def finalize(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("item_id", "window_end_ms").agg(
-            F.sum("view_count").alias("view_count"), F.count(F.lit(1)).alias("viewers")
-        )
+        return counts.select("item_id", "window_end_ms", "view_count", "viewers")
 
-    return run_view_windows(spark, landed_dir, run_dir, finalize, keys=("item_id", "user_id"), flush=flush)
+    return run_view_windows(spark, landed_dir, run_dir, finalize, flush=flush, distinct="user_id")
 
 
 def behavior_mix_stream(spark: SparkSession, landed_dir: str, run_dir: str, delay_s: int = 600, flush: bool = True) -> DataFrame:

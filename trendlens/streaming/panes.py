@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.event_time import epoch_floor
-from trendlens.operators.windows import count_stretches, expand_stretches
+from trendlens.operators.windows import count_stretches, distinct_stretches, expand_stretches
 from trendlens.streaming.sinks import BATCH_COL, batch_path, path_exists, remove_path, write_batch
 
 
@@ -28,15 +28,23 @@ from trendlens.streaming.sinks import BATCH_COL, batch_path, path_exists, remove
 class OpenWindows:
     """The sliding windows of a stream that later rows can still count in.
 
-    ``delay_s`` is how far the watermark trails the largest event time."""
+    ``delay_s`` is how far the watermark trails the largest event time. With ``distinct``, a column,
+    the windows also tell how many of its values they hold per key, as ``distinct_out``; counts are
+    then kept per key and value."""
 
     path: str
     keys: Sequence[str]
     size_s: int
     slide_s: int
     delay_s: int = 0
+    distinct: str | None = None
+    distinct_out: str = "viewers"
     _written: list[int] = field(default_factory=list)
 
+    @property
+    def counted_by(self) -> list[str]:
+        return [*self.keys, self.distinct] if self.distinct else list(self.keys)
+
     def _newest(self, spark: SparkSession, batch_id: int) -> int | None:
         """The largest event time up to and including a batch."""
         path = batch_path(f"{self.path}/newest", batch_id)
@@ -56,8 +64,11 @@ class OpenWindows:
         )
 
     def _window_counts(self, counts: DataFrame, count_col: str) -> DataFrame:
-        stretches = count_stretches(counts.withColumnRenamed("_n", "_count"), self.keys, "_from", "_to", "_count")
-        return expand_stretches(stretches, self.keys, self.slide_s, count_col)
+        stretches = count_stretches(counts.withColumnRenamed("_n", "_count"), self.counted_by, "_from", "_to", "_count")
+        if not self.distinct:
+            return expand_stretches(stretches, self.keys, self.slide_s, count_col)
+        totals = distinct_stretches(stretches, self.keys, self.distinct_out)
+        return expand_stretches(totals, self.keys, self.slide_s, count_col, more=[self.distinct_out])
 
     def add(self, rows: DataFrame, counted: Column, batch_id: int, count_col: str = "view_count") -> DataFrame:
         """Counts a batch; returns ``keys..., window_end_ms, <count_col>`` of the windows it closes.
@@ -75,9 +86,9 @@ class OpenWindows:
         after = epoch_floor(F.col("ts"), slide) + F.lit(self.size_s + slide)
         counts = (
             rows.where(counted)
-            .select(*self.keys, first.alias("_from"), after.alias("_to"))
+            .select(*self.counted_by, first.alias("_from"), after.alias("_to"))
             .where("_from < _to")
-            .groupBy(*self.keys, "_from", "_to")
+            .groupBy(*self.counted_by, "_from", "_to")
             .agg(F.count(F.lit(1)).alias("_n"))
         )
         if path_exists(spark, batch_path(f"{self.path}/panes", batch_id - 1)):
