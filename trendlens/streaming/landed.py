@@ -23,6 +23,8 @@ from trendlens.streaming.runner import run_available
 from trendlens.streaming.sinks import batch_writer, path_exists, read_sink
 
 FILES_PER_BATCH = 100
+# A pass that keeps one number per landing time can take more files at once.
+FILES_PER_PASS = 1000
 # Files are read however long before the newest one they were stamped.
 MAX_FILE_AGE = "36500d"
 
@@ -38,7 +40,7 @@ def read_landed_behavior(spark: SparkSession, path: str, files_per_batch: int =
 
 
 def landing_limits(
-    spark: SparkSession, path: str, run_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, path: str, run_dir: str, files_per_batch: int = FILES_PER_PASS
 ) -> tuple[DataFrame, int | None]:
     """``of_landing, frontier`` per landing time seen so far, and the newest frontier.
 
