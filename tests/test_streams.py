@@ -392,3 +392,14 @@ def test_open_windows_spread_totals_per_item_not_per_user(spark, tmp_path):
     want = {(2, end, 5, 5) for end in range(300, 3601, 300)} | {(1, end, 5, 5) for end in (300, 600)}
     want |= {(1, end, 6, 5) for end in range(900, 3601, 300)} | {(1, end, 1, 1) for end in (3900, 4200)}
     assert got == want
+
+
+def test_count_table_leaves_other_hours_as_they_are(spark, tmp_path):
+    landing, run = str(tmp_path / "landing"), str(tmp_path / "run")
+    for i in range(3):
+        land(landing, i, T + 7200 * i + 100, [(1, 1, 1, "pv", T + 7200 * i)])
+    table = jobs.item_view_counts_upsert(spark, landing, run, files_per_batch=1)
+    assert table.count() == 36 and {r.view_count for r in table.collect()} == {1}
+    listed = spark.read.parquet(f"{run}/table/parts/batch_id=2")
+    # The parts of the first two batches are still those that they wrote.
+    assert {r.version for r in listed.collect()} == {0, 1, 2}

@@ -270,11 +270,12 @@ def item_view_counts_upsert(
     """A keyed table of per-item window view counts that each micro-batch merges into."""
     rows = read_landed_behavior(spark, landed_dir, files_per_batch)
     views = rows.where((F.col("behavior") == PAGE_VIEW) & F.col("item_id").isNotNull() & F.col("ts").isNotNull())
+    # A micro-batch holds a few hours of views. In parts of an hour, it leaves the rest of the day as it is.
     table = KeyedTable(
         f"{run_dir}/table",
         keys={"item_id": "bigint", "window_end_ms": "bigint"},
         sums={"view_count": "bigint"},
-        day=F.floor(F.col("window_end_ms") / 86_400_000),
+        day=F.floor(F.col("window_end_ms") / 3_600_000),
     )
 
     def changes(batch: DataFrame) -> DataFrame:
